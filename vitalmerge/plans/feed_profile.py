@@ -100,7 +100,7 @@ def republished_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("loaded_at").asc(), *[F.col(c).asc_nulls_first() for c in feed.columns])
     first = F.first(F.struct(F.col("loaded_at").alias("loaded_at"), *RAW_MEASURES)).over(
         ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    with_first = feed.withColumn("__first", first).withColumn("__rn", F.row_number().over(ordered)).where("__rn > 1")
+    with_first = feed.withColumn("__first", first).where(F.col("loaded_at") > F.col("__first.loaded_at"))
     changed = F.array(*[F.when(~F.col(m).eqNullSafe(F.col(f"__first.{m}")), F.lit(m)) for m in RAW_MEASURES])
     return (
         with_first.select(*model.RAW_FEED_KEY, F.col("__first.loaded_at").alias("first_loaded_at"), "loaded_at",
