@@ -3,9 +3,11 @@
 from .calendar import month_start, period_start, quarter_start
 from .casting import is_decimal_text, lenient_double, strict_double, strip_blanks
 from .keys import NULL_TEXT, TIMESTAMP_TEXT, surrogate_key
-from .similarity import jaro_winkler, jaro_winkler_col, min_length_ratio, similarity_score
+from .similarity import char_histogram, jaro_winkler, jaro_winkler_col, may_reach, min_length_ratio, similarity_score
 
 __all__ = [
+    "char_histogram",
+    "may_reach",
     "NULL_TEXT",
     "TIMESTAMP_TEXT",
     "is_decimal_text",

@@ -91,6 +91,39 @@ def similarity_score(similarity: Column) -> Column:
     return F.floor(similarity * F.lit(100.0) + F.lit(1e-9)).cast("long")
 
 
+def _jaro_needed(threshold: int) -> float:
+    """Smallest Jaro similarity from which the prefix boost can still reach ``threshold/100``."""
+    target = threshold / 100.0
+    return min(target, max(BOOST_THRESHOLD, (target - 0.4) / 0.6))
+
+
+# Letter buckets of the shared-character bound: A..Z, the blank, and everything else.
+HISTOGRAM_LETTERS = [chr(c) for c in range(ord("A"), ord("Z") + 1)] + [" "]
+
+
+def char_histogram(name: Column) -> Column:
+    """Counts of each bucket's characters in an (upper-cased) name, as ``array<int>``."""
+    counts = [F.length(name) - F.length(F.replace(name, F.lit(ch), F.lit(""))) for ch in HISTOGRAM_LETTERS]
+    other = F.length(name) - sum(counts[1:], counts[0])
+    return F.array(*counts, other)
+
+
+def may_reach(threshold: int, left: Column, right: Column, left_hist: Column, right_hist: Column) -> Column:
+    """A necessary condition for a pair to score at least ``threshold``, checked in the JVM.
+
+    Jaro matches pair equal characters one to one, so the number of matches ``m`` is at most the
+    sum over buckets of the smaller count, and ``jaro <= (m/len1 + m/len2 + 1) / 3``. A pair is
+    kept only if that bound reaches the Jaro the threshold needs, so no pair that could match is
+    dropped, while most pairs of different names never reach the Python scorer.
+    """
+    need = 3.0 * _jaro_needed(threshold) - 1.0
+    # Written out element by element so whole-stage code generation compiles it.
+    terms = [F.least(left_hist[i], right_hist[i]) for i in range(len(HISTOGRAM_LETTERS) + 1)]
+    shared = sum(terms[1:], terms[0])
+    la, lb = F.length(left), F.length(right)
+    return shared * (la + lb) >= F.lit(need) * la * lb
+
+
 def min_length_ratio(threshold: int) -> float:
     """Smallest ``min(len)/max(len)`` that can still reach ``threshold``.
 
@@ -99,6 +132,4 @@ def min_length_ratio(threshold: int) -> float:
     most ``(2 + min/max) / 3``. Used to prune candidate pairs before scoring; it never drops a
     pair that could match.
     """
-    target = threshold / 100.0
-    jaro_needed = min(target, max(BOOST_THRESHOLD, (target - 0.4) / 0.6))
-    return max(0.0, 3.0 * jaro_needed - 2.0)
+    return max(0.0, 3.0 * _jaro_needed(threshold) - 2.0)

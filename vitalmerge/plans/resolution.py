@@ -18,10 +18,11 @@ How it runs on Spark:
 * Records with and without a CCN are resolved separately: a third of the feed has no CCN, and
   joining it on a NULL key would hash all of it into one shuffle partition.
 * The fuzzy rule is a blocked join on (city, state) between distinct feed names and distinct
-  master names: each name pair is scored once, pairs whose lengths make the threshold
-  unreachable are dropped inside the join, and the surviving pairs are spread evenly over tasks
-  before the Arrow-batched score runs, so one very large city does not occupy a single Python
-  worker. Adaptive execution splits a skewed block in the join itself.
+  master names: each name pair is scored once, pairs whose lengths or letter counts make the
+  threshold unreachable are dropped inside the join (a proven bound, evaluated in the JVM, that
+  removes about four in five pairs), and large blocks are salted into sub-blocks sized by their
+  pair count, so one very large city neither occupies a single task in the join nor a single
+  Python worker in the Arrow-batched score.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import jaro_winkler_col, min_length_ratio, similarity_score
+from ..functions import char_histogram, jaro_winkler_col, may_reach, similarity_score
 from ..operators.dedup import latest_per_key
 from . import model
 from .staging import staged_hospitals, staged_safety_grades
@@ -77,6 +78,44 @@ def name_signatures(df: DataFrame, name_col: str, city_col: str = "city", state_
     ).where(usable)
 
 
+PAIRS_PER_TASK = 100_000
+
+
+def salted_block_join(left: DataFrame, right: DataFrame, extra_condition=None, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """All (left, right) pairs sharing a (city, state) block, spread evenly over tasks.
+
+    One block can hold a large share of both sides, and its pairs grow with the product of the
+    two. Each block is split into ``salts = ceil(left_rows * right_rows / pairs_per_task)``
+    sub-blocks: a left row goes to one sub-block (by a hash of its name) and the right rows are
+    copied into every sub-block of their block, so each pair is still produced exactly once
+    while a hot block is worked on by many tasks. Both sides are hash-partitioned on (block,
+    sub-block) with an explicit partition count, which adaptive execution keeps (it would
+    otherwise merge these byte-small inputs into one task), and the join reuses that
+    partitioning without another shuffle.
+    """
+    spark = left.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = (
+        left.groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("__nl"))
+        .join(right.groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("__nr")), BLOCK)
+        .select(*BLOCK, F.least(F.col("__nl"), F.greatest(F.lit(1), F.ceil(F.col("__nl") * F.col("__nr") / F.lit(pairs_per_task))))
+                .cast("int").alias("__salts"))
+    )
+    l = left.join(sizes, BLOCK).withColumn("__salt", F.pmod(F.xxhash64("left_name"), F.col("__salts")).cast("int")).drop("__salts")
+    r = (
+        right.join(sizes, BLOCK)
+        .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.col("__salts") - 1)))
+        .drop("__salts")
+        .withColumnsRenamed({"city_upper": "__r_city", "state_upper": "__r_state", "__salt": "__r_salt"})
+    )
+    l = l.repartition(parts, "city_upper", "state_upper", "__salt")
+    r = r.repartition(parts, "__r_city", "__r_state", "__r_salt")
+    cond = (F.col("city_upper") == F.col("__r_city")) & (F.col("state_upper") == F.col("__r_state")) & (F.col("__salt") == F.col("__r_salt"))
+    if extra_condition is not None:
+        cond = cond & extra_condition()
+    return l.join(r, cond, "inner").drop("__salt", "__r_city", "__r_state", "__r_salt")
+
+
 def score_name_pairs(left: DataFrame, right: DataFrame, threshold: int | None) -> DataFrame:
     """Score distinct name pairs within each (city, state) block.
 
@@ -84,19 +123,18 @@ def score_name_pairs(left: DataFrame, right: DataFrame, threshold: int | None) -
     state_upper, left_name, right_name, score`` for every pair in a shared block (only pairs
     reaching ``threshold`` when it is given).
     """
-    spark = left.sparkSession
     l = left.select(*BLOCK, F.col("name_upper").alias("left_name")).distinct()
     r = right.select(*BLOCK, F.col("name_upper").alias("right_name")).distinct()
-    cond = [l[c] == r[c] for c in BLOCK]
+    condition = None
     if threshold is not None:
-        ratio = min_length_ratio(threshold)
-        ll, rl = F.length(l["left_name"]), F.length(r["right_name"])
-        cond.append(F.least(ll, rl) >= F.lit(ratio) * F.greatest(ll, rl))
-    pairs = l.join(r, cond, "inner").select(l["city_upper"], l["state_upper"], "left_name", "right_name")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        l = l.withColumn("left_hist", char_histogram(F.col("left_name")))
+        r = r.withColumn("right_hist", char_histogram(F.col("right_name")))
+        # The shared-letter bound implies the length bound (shared <= shorter length), so one
+        # condition suffices.
+        condition = lambda: may_reach(threshold, F.col("left_name"), F.col("right_name"), F.col("left_hist"), F.col("right_hist"))
+    pairs = salted_block_join(l, r, condition).select(*BLOCK, "left_name", "right_name")
     scored = (
-        pairs.repartition(parts, "left_name", "right_name")
-        .withColumn("similarity", jaro_winkler_col(F.col("left_name"), F.col("right_name")))
+        pairs.withColumn("similarity", jaro_winkler_col(F.col("left_name"), F.col("right_name")))
         .withColumn("score", similarity_score(F.col("similarity")))
         .drop("similarity")
     )
