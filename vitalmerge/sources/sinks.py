@@ -49,19 +49,20 @@ def replace_partitions(df: DataFrame, table: str, column: str, values: Iterable)
     spark = df.sparkSession
     columns = spark.table(table).columns
     wanted = df.where(F.col(column).isin(values)).select(*columns)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    # The mode is a setting of the session running the write (``df``'s own session, which inside
+    # a streaming batch is not the caller's), restored afterwards.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, "static")
     try:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        spark.conf.set(key, "dynamic")
         wanted.write.insertInto(table, overwrite=True)
         present = {r[0] for r in wanted.select(column).distinct().collect()}
         missing = [v for v in values if v not in present]
         if missing:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+            spark.conf.set(key, "static")
             empty_view = f"{table}__empty"
             wanted.limit(0).drop(column).createOrReplaceTempView(empty_view)
             for value in missing:
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = '{value}') SELECT * FROM {empty_view}"
-                )
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = '{value}') SELECT * FROM {empty_view}")
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.conf.set(key, previous)
