@@ -248,3 +248,144 @@ SELECT d.facility_id, d.cms_provider_number, d.grade_date, f.loaded_at AS first_
 FROM d JOIN f ON d.facility_id IS NOT DISTINCT FROM f.facility_id AND d.cms_provider_number IS NOT DISTINCT FROM f.cms_provider_number
            AND d.grade_date IS NOT DISTINCT FROM f.grade_date AND d.loaded_at > f.loaded_at
 WHERE len(changed_measures) > 0"""
+
+EXACT_CCN_MATCHES_SQL = "WITH " + ",".join([STAGED_FEED, CURRENT_FEED]) + """
+SELECT c.facility_id, c.cms_provider_id AS cms_provider_number, c.measurement_period_start AS grade_date, c.created_at AS loaded_at, h.hospital_id
+FROM current_feed c LEFT JOIN hospitals h ON c.cms_provider_id = h.cms_provider_id"""
+
+FUZZY_MATCH_CANDIDATES_SQL = "WITH " + ",".join([STAGED_FEED, CURRENT_FEED, FUZZY_LINKS]) + f"""
+SELECT c.facility_id, c.measurement_period_start AS grade_date, s.hospital_id, c.facility_name,
+       arg_min(s.hospital_name, s.hospital_name) FILTER (WHERE s.score = best.score) AS hospital_name, best.score AS score
+FROM current_feed c
+JOIN fuzzy_scored s ON c.cms_provider_id IS NULL AND s.cu = {_upper('c.city')} AND s.su = {_upper('c.state_code')} AND s.nu = {_upper('c.facility_name')}
+JOIN (SELECT cu, su, nu, hospital_id, max(score) AS score FROM fuzzy_scored GROUP BY ALL) best
+  ON best.cu = s.cu AND best.su = s.su AND best.nu = s.nu AND best.hospital_id = s.hospital_id
+WHERE best.score >= 90
+GROUP BY c.facility_id, c.measurement_period_start, s.hospital_id, c.facility_name, best.score"""
+
+UNMATCHED_WORKLIST_SQL = "WITH " + ",".join([STAGED_FEED, CURRENT_FEED, FUZZY_LINKS, resolve_sql("current_feed", "resolved")]) + f""",
+unmatched AS (SELECT * FROM resolved WHERE resolution_status = 'unmatched'),
+summary AS (
+  SELECT facility_id, max(measurement_period_start) AS latest_grade_date,
+         CASE WHEN bool_or(cms_provider_id IS NOT NULL) THEN 'unknown_ccn' ELSE 'no_candidate' END AS reason
+  FROM unmatched GROUP BY 1
+),
+latest AS (
+  SELECT facility_id, {_upper('city')} AS cu, {_upper('state_code')} AS su, {_upper('facility_name')} AS nu FROM unmatched
+  QUALIFY row_number() OVER (PARTITION BY facility_id ORDER BY measurement_period_start DESC, cms_provider_id ASC NULLS FIRST) = 1
+),
+all_master AS (
+  SELECT DISTINCT {_upper('city')} AS cu, {_upper('state_code')} AS su, {_upper('hospital_name')} AS nu, hospital_id
+  FROM hospitals WHERE city IS NOT NULL AND state_code IS NOT NULL AND hospital_name IS NOT NULL
+),
+best AS (
+  SELECT l.facility_id, m.hospital_id AS best_hospital_id,
+         CASE WHEN l.nu = '' OR m.nu = '' THEN 0 ELSE {score_sql('l.nu', 'm.nu')} END AS best_score
+  FROM latest l JOIN all_master m ON l.cu = m.cu AND l.su = m.su
+  WHERE l.nu IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY l.facility_id ORDER BY best_score DESC, m.hospital_id) = 1
+)
+SELECT s.facility_id, s.latest_grade_date, s.reason, b.best_hospital_id, b.best_score
+FROM summary s LEFT JOIN best b USING (facility_id)"""
+
+FACILITY_CROSSWALK_SQL = "WITH " + ",".join([STAGED_FEED, CURRENT_FEED, FUZZY_LINKS, resolve_sql("current_feed", "resolved")]) + """
+SELECT facility_id, cms_provider_id, hospital_id, resolution_status, match_method, measurement_period_start, created_at
+FROM resolved
+QUALIFY row_number() OVER (PARTITION BY facility_id, cms_provider_id ORDER BY measurement_period_start DESC, created_at DESC) = 1"""
+
+HOSPITAL_HISTORY_SQL = "WITH " + ",".join([STAGED_HOSPITALS, """
+runs AS (SELECT DISTINCT run_at FROM load_runs WHERE run_at IS NOT NULL),
+observed AS (
+  SELECT h.*, coalesce(updated_at, created_at) AS seen,
+         (SELECT min(run_at) FROM runs WHERE run_at >= coalesce(h.updated_at, h.created_at)) AS observed_at
+  FROM (SELECT DISTINCT * FROM stg_hospitals) h
+),
+current_at_run AS (
+  SELECT * EXCLUDE (seen) FROM observed WHERE observed_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY _surrogate_key, observed_at ORDER BY seen DESC, hospital_id NULLS FIRST, cms_provider_id NULLS FIRST,
+    hospital_name NULLS FIRST, npi_number NULLS FIRST, country_code NULLS FIRST, state_code NULLS FIRST, city NULLS FIRST,
+    hospital_type NULLS FIRST, teaching_status NULLS FIRST, bed_count NULLS FIRST, created_at NULLS FIRST, updated_at NULLS FIRST) = 1
+)"""]) + """
+SELECT _surrogate_key, hospital_id, cms_provider_id, hospital_name, npi_number, country_code, state_code, city, hospital_type,
+       teaching_status, bed_count, created_at, updated_at, observed_at AS version_at, observed_at AS valid_from,
+       lead(observed_at) OVER (PARTITION BY _surrogate_key ORDER BY observed_at) AS valid_to
+FROM current_at_run"""
+
+FACILITY_CCN_CHANGES_SQL = """
+WITH pairs AS (SELECT DISTINCT facility_id, cms_provider_number, grade_date FROM hospital_safety_grades),
+per AS (
+  SELECT facility_id, count(DISTINCT coalesce(cms_provider_number, '') || CASE WHEN cms_provider_number IS NULL THEN 'N' ELSE 'V' END) AS ccn_count,
+         list_sort(list_distinct(list(cms_provider_number) FILTER (WHERE cms_provider_number IS NOT NULL))) AS ccn_values,
+         bool_or(cms_provider_number IS NULL) AS has_null_ccn
+  FROM pairs GROUP BY 1
+),
+split AS (
+  SELECT facility_id, count(*) FILTER (WHERE n >= 2) AS split_periods
+  FROM (SELECT facility_id, grade_date, count(*) AS n FROM pairs GROUP BY 1, 2) GROUP BY 1
+)
+SELECT p.facility_id, p.ccn_count, coalesce(p.ccn_values, []) AS ccn_values, p.has_null_ccn, s.split_periods
+FROM per p JOIN split s USING (facility_id) WHERE p.ccn_count >= 2"""
+
+BENCHMARK_OVER_TIME_SQL = GRADE_HISTORY_CTES + """,
+vals AS (
+  SELECT hospital_id, date_trunc('month', measurement_period_start)::DATE AS grade_month, avg(infection_score) AS hospital_value
+  FROM grades_fact WHERE hospital_id IS NOT NULL AND infection_score IS NOT NULL GROUP BY 1, 2
+)
+SELECT hospital_id, grade_month, hospital_value,
+       hospital_value - lag(hospital_value) OVER (PARTITION BY hospital_id ORDER BY grade_month) AS month_change,
+       avg(hospital_value) OVER (PARTITION BY grade_month) AS peer_mean,
+       hospital_value - avg(hospital_value) OVER (PARTITION BY grade_month) AS gap_to_peers
+FROM vals"""
+
+CURRENT_FIRST_PARTY_SQL = """
+WITH m AS (SELECT DISTINCT * FROM hospital_quality_metrics)
+SELECT *, (SELECT count(DISTINCT created_at) - 1 FROM m m2 WHERE m2.metric_id = m.metric_id) AS restatements
+FROM m QUALIFY row_number() OVER (PARTITION BY metric_id ORDER BY created_at DESC, hospital_id NULLS FIRST, metric_source NULLS FIRST,
+  metric_category NULLS FIRST, metric_name NULLS FIRST, data_quality_flag NULLS FIRST, metric_value NULLS FIRST,
+  measurement_period_start NULLS FIRST, measurement_period_end NULLS FIRST) = 1"""
+
+NOT_NULL_FAILURES_SQL = """
+SELECT model, column_name, failures, CASE WHEN failures > 0 THEN 'warn' ELSE 'pass' END AS status FROM (
+  SELECT 'hospitals' AS model, '_surrogate_key' AS column_name, 0::BIGINT AS failures
+  UNION ALL SELECT 'hospitals', 'hospital_id', count(*) FILTER (WHERE hospital_id IS NULL) FROM hospitals
+  UNION ALL SELECT 'hospitals', 'cms_provider_id', count(*) FILTER (WHERE cms_provider_id IS NULL) FROM hospitals
+  UNION ALL SELECT 'hospitals', 'hospital_name', count(*) FILTER (WHERE hospital_name IS NULL) FROM hospitals
+  UNION ALL SELECT 'hospitals', 'created_at', count(*) FILTER (WHERE created_at IS NULL) FROM hospitals
+  UNION ALL SELECT 'hospital_quality_metrics', '_surrogate_key', 0
+  UNION ALL SELECT 'hospital_quality_metrics', 'metric_id', count(*) FILTER (WHERE metric_id IS NULL) FROM hospital_quality_metrics
+  UNION ALL SELECT 'hospital_quality_metrics', 'hospital_id', count(*) FILTER (WHERE hospital_id IS NULL) FROM hospital_quality_metrics
+  UNION ALL SELECT 'hospital_quality_metrics', 'metric_source', count(*) FILTER (WHERE metric_source IS NULL) FROM hospital_quality_metrics
+  UNION ALL SELECT 'hospital_quality_metrics', 'metric_category', count(*) FILTER (WHERE metric_category IS NULL) FROM hospital_quality_metrics
+  UNION ALL SELECT 'hospital_quality_metrics', 'metric_name', count(*) FILTER (WHERE metric_name IS NULL) FROM hospital_quality_metrics
+  UNION ALL SELECT 'hospital_quality_metrics', 'metric_value', count(*) FILTER (WHERE metric_value IS NULL) FROM hospital_quality_metrics
+  UNION ALL SELECT 'hospital_quality_metrics', 'created_at', count(*) FILTER (WHERE created_at IS NULL) FROM hospital_quality_metrics
+  UNION ALL SELECT 'hospital_safety_grades', '_surrogate_key', 0
+  UNION ALL SELECT 'hospital_safety_grades', 'facility_id', count(*) FILTER (WHERE facility_id IS NULL) FROM hospital_safety_grades
+  UNION ALL SELECT 'hospital_safety_grades', 'state_code', count(*) FILTER (WHERE state IS NULL) FROM hospital_safety_grades
+  UNION ALL SELECT 'hospital_safety_grades', 'data_completeness_pct', count(*) FILTER (WHERE data_completeness_pct IS NULL) FROM hospital_safety_grades
+  UNION ALL SELECT 'hospital_safety_grades', 'created_at', count(*) FILTER (WHERE loaded_at IS NULL) FROM hospital_safety_grades
+  UNION ALL SELECT 'hospital_safety_grades', 'measurement_period_start', count(*) FILTER (WHERE grade_date IS NULL) FROM hospital_safety_grades
+)"""
+
+UNIFIED_METRICS_SUMMARY_SQL = GRADE_HISTORY_CTES + f""",
+stg_metrics AS (
+  SELECT md5(concat_ws('-', coalesce(metric_id, '__null__'), coalesce(hospital_id, '__null__'), {_ts('created_at')})) AS _surrogate_key, *
+  FROM hospital_quality_metrics
+),
+own AS (SELECT * FROM stg_metrics QUALIFY row_number() OVER (PARTITION BY _surrogate_key ORDER BY metric_id NULLS FIRST,
+  hospital_id NULLS FIRST, metric_source NULLS FIRST, metric_category NULLS FIRST, metric_name NULLS FIRST, metric_value NULLS FIRST,
+  measurement_period_start NULLS FIRST, measurement_period_end NULLS FIRST, data_quality_flag NULLS FIRST, created_at NULLS FIRST) = 1),
+vendor AS (
+  SELECT hospital_id, measurement_period_start, unnest(['safety_grade', 'infection_score', 'surgical_problems_score',
+         'medication_safety_score', 'hospital_acquired_infection_rate', 'fall_injury_rate', 'data_completeness_pct']) AS metric_name,
+         unnest([safety_grade, infection_score, surgical_problems_score, medication_safety_score, hospital_acquired_infection_rate,
+                 fall_injury_rate, data_completeness_pct]) AS metric_value
+  FROM grades_fact
+),
+unified AS (
+  SELECT metric_source, metric_name, hospital_id, metric_value, measurement_period_start FROM own
+  UNION ALL SELECT 'LEAPFROG', metric_name, hospital_id, metric_value, measurement_period_start FROM vendor
+)
+SELECT metric_source, metric_name, date_trunc('quarter', measurement_period_start)::DATE AS quarter, count(*) AS row_count,
+       count(DISTINCT hospital_id) AS hospitals, count(*) FILTER (WHERE metric_value IS NULL) AS null_values, avg(metric_value) AS mean_value
+FROM unified GROUP BY ALL"""
