@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .workspace import shared_dir
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Rebuild a table in full."""
@@ -48,7 +50,10 @@ def replace_partitions(df: DataFrame, table: str, column: str, values: Iterable)
     values = list(values)
     spark = df.sparkSession
     columns = spark.table(table).columns
-    wanted = df.where(F.col(column).isin(values)).select(*columns)
+    shared_dir(spark)
+    # Computed once into the shared checkpoint folder: the insert and the list of months that
+    # now have rows both read it, and a lost executor does not recompute the upstream job.
+    wanted = df.where(F.col(column).isin(values)).select(*columns).checkpoint()
     # The mode is a setting of the session running the write (``df``'s own session, which inside
     # a streaming batch is not the caller's), restored afterwards.
     key = "spark.sql.sources.partitionOverwriteMode"
