@@ -4,6 +4,8 @@ Each micro-batch of distinct new deliveries is resolved and recorded (row finger
 month, status) in a table partitioned by ``batch_id``; the running counts are one aggregation
 over that table. Deliveries already recorded by an earlier batch are skipped by fingerprint, so
 exact repeats count once however they arrive, and a retried batch overwrites its own partition.
+Exact repeats share their load month, so the table is also partitioned by load month and the
+fingerprint lookup reads only the months present in the batch.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from ..sources import SAFETY_GRADES, new_run_dir, read_hospitals
 from ..plans.resolution import resolve
 from ..plans.staging import staged_hospitals, staged_safety_grades
 from .common import open_stream, run_to_completion
-from .feed_ingest import _partition_writer, _stored
+from .feed_ingest import _partition_writer, _stored, skip_stored
 
 
 def _fingerprint(df: DataFrame):
@@ -25,13 +27,18 @@ def _fingerprint(df: DataFrame):
 
 
 def count_batch(spark: SparkSession, master: DataFrame, path: str):
-    write = _partition_writer(spark, path, "batch_id")
+    write = _partition_writer(spark, path, "batch_id", "load_month")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("loaded_at").isNotNull()).withColumn("fingerprint", _fingerprint(batch)).dropDuplicates(["fingerprint"])
-        stored = _stored(spark, path, ["fingerprint"], batch_id)
+        fresh = (
+            batch.where(F.col("loaded_at").isNotNull())
+            .withColumn("fingerprint", _fingerprint(batch))
+            .withColumn("load_month", month_start(F.col("loaded_at")))
+            .dropDuplicates(["fingerprint"])
+        )
+        stored = _stored(spark, path, ["fingerprint", "load_month"], batch_id)
         if stored is not None:
-            fresh = fresh.join(stored, "fingerprint", "left_anti")
+            fresh = skip_stored(fresh, stored, ["fingerprint", "load_month"], "load_month")
         staged = staged_safety_grades(fresh, keep=["fingerprint"])
         rows = resolve(staged, master).select("fingerprint", month_start(F.col("created_at")).alias("load_month"), "resolution_status")
         write(rows, batch_id)
