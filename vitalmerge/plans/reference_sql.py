@@ -389,3 +389,122 @@ unified AS (
 SELECT metric_source, metric_name, date_trunc('quarter', measurement_period_start)::DATE AS quarter, count(*) AS row_count,
        count(DISTINCT hospital_id) AS hospitals, count(*) FILTER (WHERE metric_value IS NULL) AS null_values, avg(metric_value) AS mean_value
 FROM unified GROUP BY ALL"""
+
+SAFETY_METRICS_ROLLUP_SQL = GRADE_HISTORY_CTES + f"""
+SELECT grain, period_start, {FIVE_METRICS} FROM (
+  SELECT 'month' AS grain, date_trunc('month', measurement_period_start)::DATE AS period_start, * FROM grades_fact
+  UNION ALL SELECT 'quarter', date_trunc('quarter', measurement_period_start)::DATE, * FROM grades_fact
+  UNION ALL SELECT 'year', date_trunc('year', measurement_period_start)::DATE, * FROM grades_fact
+) GROUP BY grain, period_start"""
+
+SAFETY_METRICS_BY_CITY_SQL = GRADE_HISTORY_CTES + f"""
+SELECT city, state_code AS state, {FIVE_METRICS} FROM grades_fact GROUP BY 1, 2"""
+
+SAFETY_METRICS_BY_GRADE_SQL = GRADE_HISTORY_CTES + f"""
+SELECT safety_grade, {FIVE_METRICS} FROM grades_fact GROUP BY 1"""
+
+SEVEN_MEASURES = """count(*) AS hospitals_reported, avg(infection_score) AS avg_infection_score,
+       avg(surgical_problems_score) AS avg_surgical_problems_score, avg(medication_safety_score) AS avg_medication_safety_score,
+       avg(hospital_acquired_infection_rate) AS avg_hai_rate, avg(fall_injury_rate) AS avg_fall_injury_rate,
+       avg(data_completeness_pct) AS avg_data_completeness_pct"""
+
+SAFETY_MEASURES_BY_HOSPITAL_SQL = GRADE_HISTORY_CTES + f"\nSELECT hospital_id, {SEVEN_MEASURES} FROM grades_fact GROUP BY 1"
+SAFETY_MEASURES_BY_FACILITY_SQL = GRADE_HISTORY_CTES + f"\nSELECT facility_id, {SEVEN_MEASURES} FROM grades_fact GROUP BY 1"
+
+LATEST_HOSPITAL = """
+latest_hospital AS (
+  SELECT * FROM (SELECT DISTINCT * FROM hospitals)
+  QUALIFY row_number() OVER (PARTITION BY hospital_id ORDER BY coalesce(updated_at, created_at) DESC, cms_provider_id NULLS FIRST,
+    hospital_name NULLS FIRST, npi_number NULLS FIRST, country_code NULLS FIRST, state_code NULLS FIRST, city NULLS FIRST,
+    hospital_type NULLS FIRST, teaching_status NULLS FIRST, bed_count NULLS FIRST, created_at NULLS FIRST, updated_at NULLS FIRST) = 1
+)"""
+
+GRADES_WITH_HOSPITAL_SQL = GRADE_HISTORY_CTES + "," + LATEST_HOSPITAL + """
+SELECT g._surrogate_key, g.hospital_id, g.measurement_period_start, g.safety_grade, g.infection_score, g.data_completeness_pct,
+       g.resolution_status, h.hospital_name, h.state_code AS hospital_state, h.hospital_type, h.teaching_status, h.bed_count
+FROM grades_fact g LEFT JOIN latest_hospital h ON g.hospital_id = h.hospital_id"""
+
+STATE_MONTH_SCORECARD_SQL = GRADE_HISTORY_CTES + "," + LATEST_HOSPITAL + """
+SELECT h.state_code AS hospital_state,
+       CASE WHEN h.bed_count IS NULL OR h.bed_count < 0 THEN NULL WHEN h.bed_count < 100 THEN 'small' WHEN h.bed_count < 400 THEN 'medium' ELSE 'large' END AS size_category,
+       date_trunc('month', g.measurement_period_start)::DATE AS grade_month, count(*) AS hospitals_reported,
+       count(DISTINCT g.hospital_id) AS distinct_hospitals, avg(g.infection_score) AS average_infection_score,
+       count(*) FILTER (WHERE g.data_completeness_pct >= 90) AS high_data_quality_hospitals
+FROM grades_fact g LEFT JOIN latest_hospital h ON g.hospital_id = h.hospital_id GROUP BY 1, 2, 3"""
+
+HOSPITAL_LATEST_GRADE_SQL = GRADE_HISTORY_CTES + """
+SELECT hospital_id, facility_id, measurement_period_start, safety_grade, infection_score, data_completeness_pct, resolution_status
+FROM grades_fact WHERE hospital_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY hospital_id ORDER BY measurement_period_start DESC, valid_from, _surrogate_key) = 1"""
+
+HOSPITALS_WITHOUT_GRADES_SQL = GRADE_HISTORY_CTES + "," + LATEST_HOSPITAL + """
+SELECT hospital_id, country_code, state_code FROM latest_hospital
+WHERE hospital_id NOT IN (SELECT hospital_id FROM grades_fact WHERE hospital_id IS NOT NULL)"""
+
+FROZEN_MATCH_DRIFT_SQL = GRADE_HISTORY_CTES + """
+SELECT f._surrogate_key, f.facility_id, f.hospital_id AS first_hospital_id, f.resolution_status AS first_status,
+       l.hospital_id AS latest_hospital_id, l.resolution_status AS latest_status, l.valid_from AS latest_valid_from
+FROM (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY _surrogate_key ORDER BY valid_from) = 1) f
+JOIN (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY _surrogate_key ORDER BY valid_from DESC) = 1) l USING (_surrogate_key)
+WHERE f.valid_from <> l.valid_from
+  AND (f.hospital_id IS DISTINCT FROM l.hospital_id OR f.resolution_status IS DISTINCT FROM l.resolution_status)"""
+
+GRADES_AS_OF_SQL = GRADE_HISTORY_CTES + f"""
+SELECT {RESOLVED_COLS}, version_at, valid_from, valid_to FROM versions
+WHERE valid_from <= TIMESTAMP '2025-06-01' AND (valid_to IS NULL OR valid_to > TIMESTAMP '2025-06-01')"""
+
+FUZZY_BLOCK_SIZES_SQL = "WITH " + ",".join([STAGED_FEED, CURRENT_FEED]) + f"""
+SELECT f.cu AS city_upper, f.su AS state_upper, f.n AS feed_rows, m.n AS master_rows, f.n * m.n AS candidate_pairs
+FROM (SELECT {_upper('city')} AS cu, {_upper('state_code')} AS su, count(*) AS n FROM current_feed
+      WHERE cms_provider_id IS NULL AND city IS NOT NULL AND state_code IS NOT NULL GROUP BY 1, 2) f
+JOIN (SELECT {_upper('city')} AS cu, {_upper('state_code')} AS su, count(*) AS n FROM hospitals
+      WHERE city IS NOT NULL AND state_code IS NOT NULL GROUP BY 1, 2) m USING (cu, su)"""
+
+QUALITY_FLAG_LIST = "('COMPLETE', 'INCOMPLETE', 'ESTIMATED', 'UNKNOWN')"
+
+ACCEPTED_VALUES_FAILURES_SQL = RESOLVED_CURRENT + f"""
+SELECT 'hospital_quality_metrics' AS model, 'data_quality_flag' AS column_name, data_quality_flag AS failing_value, count(*) AS failures
+FROM hospital_quality_metrics WHERE data_quality_flag IS NOT NULL AND data_quality_flag NOT IN {QUALITY_FLAG_LIST} GROUP BY 3
+UNION ALL
+SELECT 'resolved_feed', 'resolution_status', resolution_status, count(*) FROM resolved
+WHERE resolution_status NOT IN ('matched_strict', 'matched_fuzzy', 'unmatched') GROUP BY 3
+UNION ALL
+SELECT 'resolved_feed', 'match_method', match_method, count(*) FROM resolved
+WHERE match_method IS NOT NULL AND match_method NOT IN ('cms_provider_id', 'jaro_winkler_city_state') GROUP BY 3"""
+
+UNIQUE_FAILURES_SQL = "WITH " + ",".join([STAGED_FEED, STAGED_HOSPITALS, f"""
+stg_metrics AS (
+  SELECT md5(concat_ws('-', coalesce(metric_id, '__null__'), coalesce(hospital_id, '__null__'), {_ts('created_at')})) AS _surrogate_key
+  FROM hospital_quality_metrics
+)"""]) + """
+SELECT 'hospitals' AS model, '_surrogate_key' AS column_name, _surrogate_key AS repeated_value, count(*) AS occurrences FROM stg_hospitals GROUP BY 3 HAVING count(*) > 1
+UNION ALL SELECT 'hospitals', 'hospital_id', hospital_id, count(*) FROM stg_hospitals WHERE hospital_id IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+UNION ALL SELECT 'hospital_quality_metrics', '_surrogate_key', _surrogate_key, count(*) FROM stg_metrics GROUP BY 3 HAVING count(*) > 1
+UNION ALL SELECT 'hospital_safety_grades', '_surrogate_key', _surrogate_key, count(*) FROM stg_feed GROUP BY 3 HAVING count(*) > 1"""
+
+ENRICH_HOSPITALS_SQL = """
+SELECT hospital_id, cms_provider_id, created_at, updated_at, bed_count, teaching_status,
+       CASE WHEN bed_count IS NULL OR bed_count < 0 THEN NULL WHEN bed_count < 100 THEN 'small' WHEN bed_count < 400 THEN 'medium' ELSE 'large' END AS hospital_size_category,
+       CASE WHEN teaching_status IS NULL THEN NULL ELSE lower(trim(teaching_status)) IN ('teaching', 'minor teaching') END AS teaching_flag
+FROM hospitals"""
+
+INVALID_SAFETY_GRADES_SQL = f"""
+SELECT facility_id, cms_provider_number, grade_date, loaded_at, safety_grade AS raw_safety_grade FROM hospital_safety_grades
+WHERE safety_grade IS NOT NULL AND NOT regexp_matches(trim(safety_grade), '{DECIMAL}')"""
+
+NEGATIVE_BED_COUNTS_SQL = """
+SELECT hospital_id, cms_provider_id, created_at, updated_at, bed_count FROM hospitals WHERE bed_count < 0"""
+
+FLAG_COMPLETENESS_SQL = """
+SELECT facility_id, cms_provider_number, grade_date, loaded_at, data_completeness_pct,
+       CASE WHEN data_completeness_pct IS NULL THEN 'UNKNOWN' WHEN data_completeness_pct >= 90 THEN 'COMPLETE' ELSE 'INCOMPLETE' END AS data_completeness_flag
+FROM hospital_safety_grades"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT source_name, max_loaded_at, epoch_us(TIMESTAMP '2026-01-31' - max_loaded_at) / 3600000000.0 AS age_hours,
+       CASE WHEN max_loaded_at IS NULL OR epoch_us(TIMESTAMP '2026-01-31' - max_loaded_at) / 3600000000.0 > 24 THEN 'warn' ELSE 'pass' END AS status
+FROM (
+  SELECT 'hospitals' AS source_name, max(created_at) FILTER (WHERE created_at <= TIMESTAMP '2026-01-31') AS max_loaded_at FROM hospitals
+  UNION ALL SELECT 'hospital_quality_metrics', max(created_at) FILTER (WHERE created_at <= TIMESTAMP '2026-01-31') FROM hospital_quality_metrics
+  UNION ALL SELECT 'hospital_safety_grades', max(loaded_at) FILTER (WHERE loaded_at <= TIMESTAMP '2026-01-31') FROM hospital_safety_grades
+)"""
