@@ -508,3 +508,128 @@ FROM (
   UNION ALL SELECT 'hospital_quality_metrics', max(created_at) FILTER (WHERE created_at <= TIMESTAMP '2026-01-31') FROM hospital_quality_metrics
   UNION ALL SELECT 'hospital_safety_grades', max(loaded_at) FILTER (WHERE loaded_at <= TIMESTAMP '2026-01-31') FROM hospital_safety_grades
 )"""
+
+STAGE_HOSPITALS_SQL = "WITH " + STAGED_HOSPITALS + "\nSELECT * FROM stg_hospitals"
+HOSPITAL_DIMENSION_SQL = STAGE_HOSPITALS_SQL
+
+STAGE_SAFETY_GRADES_SQL = "WITH " + STAGED_FEED + "\nSELECT * FROM stg_feed"
+
+STAGE_QUALITY_METRICS_SQL = f"""
+SELECT md5(concat_ws('-', coalesce(metric_id, '__null__'), coalesce(hospital_id, '__null__'), {_ts('created_at')})) AS _surrogate_key, *
+FROM hospital_quality_metrics"""
+
+GRADE_HISTORY_BACKFILL_SQL = "WITH " + ",".join([STAGED_FEED, FUZZY_LINKS, f"""
+deliveries AS (
+  SELECT * FROM stg_feed WHERE created_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY _surrogate_key, created_at ORDER BY {TIE}) = 1
+)""", resolve_sql("deliveries", "resolved")]) + f"""
+SELECT {RESOLVED_COLS}, created_at AS version_at, created_at AS valid_from,
+       lead(created_at) OVER (PARTITION BY _surrogate_key ORDER BY created_at) AS valid_to
+FROM resolved"""
+
+STREAM_FEED_INGEST_SQL = GRADE_HISTORY_BACKFILL_SQL
+
+MEASURE_NAMES = ("['safety_grade', 'infection_score', 'surgical_problems_score', 'medication_safety_score', "
+                 "'hospital_acquired_infection_rate', 'fall_injury_rate', 'data_completeness_pct']")
+MEASURE_VALUES = ("[safety_grade, infection_score, surgical_problems_score, medication_safety_score, "
+                  "hospital_acquired_infection_rate, fall_injury_rate, data_completeness_pct]")
+
+
+def _long_rows(source: str, extra: str = "") -> str:
+    """Seven long rows per row of CTE ``source``, columns as the long vendor metrics."""
+    extra = f", {extra}" if extra else ""
+    return f"""
+SELECT md5(concat_ws('-', coalesce(facility_id, '__null__'), coalesce(cms_provider_id, '__null__'), {_ts('measurement_period_start')}, metric_name)) AS _surrogate_key,
+       md5(concat_ws('-', coalesce(facility_id, '__null__'), coalesce(cms_provider_id, '__null__'), {_ts('measurement_period_start')}, metric_name)) AS metric_id,
+       facility_id, hospital_id, cms_provider_id, facility_name, address_line_1, state_code, city, zip_code, match_confidence,
+       CASE match_confidence WHEN 1.0 THEN '1.0' WHEN 0.6 THEN '0.6' ELSE '0.0' END AS data_quality_flag,
+       match_method, resolution_status, 'LEAPFROG' AS metric_source, 'PATIENT_SAFETY' AS metric_category, metric_name, metric_value,
+       created_at, measurement_period_start{extra}
+FROM (SELECT *, unnest({MEASURE_NAMES}) AS metric_name, unnest({MEASURE_VALUES}) AS metric_value FROM {source})"""
+
+
+VENDOR_LONG_METRICS_SQL = RESOLVED_CURRENT + _long_rows("resolved")
+METRIC_HISTORY_SQL = GRADE_HISTORY_CTES + _long_rows("versions", "version_at, valid_from, valid_to")
+
+UNIFIED_FACT_CTES = GRADE_HISTORY_CTES + f""",
+stg_metrics AS (
+  SELECT md5(concat_ws('-', coalesce(metric_id, '__null__'), coalesce(hospital_id, '__null__'), {_ts('created_at')})) AS _surrogate_key, *
+  FROM hospital_quality_metrics
+),
+own AS (SELECT * FROM stg_metrics QUALIFY row_number() OVER (PARTITION BY _surrogate_key ORDER BY metric_id NULLS FIRST,
+  hospital_id NULLS FIRST, metric_source NULLS FIRST, metric_category NULLS FIRST, metric_name NULLS FIRST, metric_value NULLS FIRST,
+  measurement_period_start NULLS FIRST, measurement_period_end NULLS FIRST, data_quality_flag NULLS FIRST, created_at NULLS FIRST) = 1),
+vendor_long AS ({_long_rows("grades_fact")}),
+unified AS (
+  SELECT _surrogate_key, metric_id, hospital_id, metric_source, metric_category, metric_name, metric_value, measurement_period_start,
+         measurement_period_end, data_quality_flag, created_at FROM own
+  UNION ALL
+  SELECT _surrogate_key, metric_id, hospital_id, metric_source, metric_category, metric_name, metric_value, measurement_period_start,
+         NULL::TIMESTAMP, data_quality_flag, created_at FROM vendor_long
+)"""
+
+UNIFIED_QUALITY_FACT_SQL = UNIFIED_FACT_CTES + "\nSELECT * FROM unified"
+
+COMPARE_SOURCES_CTE = """,
+side AS (
+  SELECT hospital_id, metric_name, date_trunc('quarter', measurement_period_start)::DATE AS quarter,
+         avg(metric_value) FILTER (WHERE metric_source = 'LEAPFROG') AS leapfrog_value,
+         avg(metric_value) FILTER (WHERE metric_source = 'INTERNAL') AS internal_value,
+         avg(metric_value) FILTER (WHERE metric_source = 'CMS') AS cms_value,
+         avg(metric_value) FILTER (WHERE metric_source = 'SURVEY') AS survey_value
+  FROM unified WHERE hospital_id IS NOT NULL AND metric_source IN ('LEAPFROG', 'INTERNAL', 'CMS', 'SURVEY')
+  GROUP BY 1, 2, 3
+)"""
+
+COMPARE_SOURCES_SQL = UNIFIED_FACT_CTES + COMPARE_SOURCES_CTE + "\nSELECT * FROM side"
+
+SOURCE_AGREEMENT_SQL = UNIFIED_FACT_CTES + COMPARE_SOURCES_CTE + """,
+pairs AS (
+  SELECT metric_name, quarter, leapfrog_value - (
+           coalesce(internal_value, 0) + coalesce(cms_value, 0) + coalesce(survey_value, 0)) /
+           nullif((internal_value IS NOT NULL)::INT + (cms_value IS NOT NULL)::INT + (survey_value IS NOT NULL)::INT, 0) AS diff
+  FROM side
+)
+SELECT metric_name, quarter, count(*) AS hospitals, avg(abs(diff)) AS mean_abs_diff, avg(diff) AS mean_diff, max(abs(diff)) AS max_abs_diff
+FROM pairs WHERE diff IS NOT NULL GROUP BY 1, 2"""
+
+STREAM_QUALITY_METRICS_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM hospital_quality_metrics)
+QUALIFY row_number() OVER (PARTITION BY metric_id ORDER BY created_at DESC, hospital_id NULLS FIRST, metric_source NULLS FIRST,
+  metric_category NULLS FIRST, metric_name NULLS FIRST, data_quality_flag NULLS FIRST, metric_value NULLS FIRST,
+  measurement_period_start NULLS FIRST, measurement_period_end NULLS FIRST) = 1"""
+
+STREAM_STATUS_COUNTS_SQL = "WITH " + ",".join([STAGED_FEED, FUZZY_LINKS, """
+deliveries AS (SELECT DISTINCT * FROM stg_feed WHERE created_at IS NOT NULL)""", resolve_sql("deliveries", "resolved")]) + """
+SELECT date_trunc('month', created_at)::DATE AS load_month, resolution_status, count(*) AS deliveries FROM resolved GROUP BY 1, 2"""
+
+RESOLUTION_BACKFILL_SQL = "WITH " + ",".join([STAGED_FEED, FUZZY_LINKS, """
+month_rows AS (
+  SELECT *, date_trunc('month', created_at)::DATE AS batch_month FROM stg_feed
+  WHERE created_at >= TIMESTAMP '2025-01-01' AND created_at < TIMESTAMP '2026-01-01'
+  QUALIFY row_number() OVER (PARTITION BY date_trunc('month', created_at), facility_id, cms_provider_id, measurement_period_start
+                             ORDER BY created_at DESC, """ + TIE + """) = 1
+)""", resolve_sql("month_rows", "resolved", "r.batch_month")]) + f"\nSELECT {RESOLVED_COLS}, batch_month FROM resolved"
+
+QUALITY_REPORT_SQL = "WITH " + ",".join([STAGED_FEED, CURRENT_FEED, FUZZY_LINKS, resolve_sql("current_feed", "resolved"), STAGED_HOSPITALS, f"""
+stg_metrics AS (
+  SELECT md5(concat_ws('-', coalesce(metric_id, '__null__'), coalesce(hospital_id, '__null__'), {_ts('created_at')})) AS _surrogate_key, *
+  FROM hospital_quality_metrics
+),
+counts AS (
+  SELECT 'not_null:' || model || '.' || column_name AS check_name, failures FROM ({NOT_NULL_FAILURES_SQL})
+  UNION ALL SELECT 'range:hospitals.bed_count', count(*) FILTER (WHERE bed_count < 0) FROM hospitals
+  UNION ALL SELECT 'accepted_values:hospital_quality_metrics.data_quality_flag',
+    count(*) FILTER (WHERE data_quality_flag IS NOT NULL AND data_quality_flag NOT IN {QUALITY_FLAG_LIST}) FROM hospital_quality_metrics
+  UNION ALL SELECT 'accepted_values:resolved_feed.resolution_status',
+    count(*) FILTER (WHERE resolution_status NOT IN ('matched_strict', 'matched_fuzzy', 'unmatched')) FROM resolved
+  UNION ALL SELECT 'accepted_values:resolved_feed.match_method',
+    count(*) FILTER (WHERE match_method IS NOT NULL AND match_method NOT IN ('cms_provider_id', 'jaro_winkler_city_state')) FROM resolved
+  UNION ALL SELECT 'unique:hospitals._surrogate_key', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM stg_hospitals GROUP BY _surrogate_key HAVING count(*) > 1)
+  UNION ALL SELECT 'unique:hospitals.hospital_id', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM stg_hospitals WHERE hospital_id IS NOT NULL GROUP BY hospital_id HAVING count(*) > 1)
+  UNION ALL SELECT 'unique:hospital_quality_metrics._surrogate_key', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM stg_metrics GROUP BY _surrogate_key HAVING count(*) > 1)
+  UNION ALL SELECT 'unique:hospital_safety_grades._surrogate_key', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM stg_feed GROUP BY _surrogate_key HAVING count(*) > 1)
+  UNION ALL SELECT 'relationship:hospital_quality_metrics.hospital_id', count(*) FROM hospital_quality_metrics m
+    WHERE hospital_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM hospitals h WHERE h.hospital_id = m.hospital_id)
+)"""]) + """
+SELECT check_name, failures::BIGINT AS failures, CASE WHEN failures > 0 THEN 'warn' ELSE 'pass' END AS status FROM counts"""
