@@ -81,3 +81,15 @@ def test_current_feed_keeps_latest_delivery_per_key(spark):
     rows = cur.collect()
     assert sorted(r.facility_id for r in rows) == ["V1", "V2"]
     assert {r.created_at for r in rows} == {T(2025, 4, 2)}
+
+
+def test_grid_block_join_produces_each_pair_once(spark):
+    from vitalmerge.plans.resolution import salted_block_join
+
+    left = [("C", "S", f"L{i}") for i in range(40)] + [("D", "S", "L0"), ("E", "S", "only-left")]
+    right = [("C", "S", f"R{i}") for i in range(25)] + [("D", "S", "R0"), ("F", "S", "only-right")]
+    l = spark.createDataFrame(left, "city_upper string, state_upper string, left_name string")
+    r = spark.createDataFrame(right, "city_upper string, state_upper string, right_name string")
+    got = sorted(tuple(x) for x in salted_block_join(l, r, pairs_per_task=7).select("city_upper", "left_name", "right_name").collect())
+    want = sorted((a[0], a[2], b[2]) for a in left for b in right if a[:2] == b[:2])
+    assert got == want

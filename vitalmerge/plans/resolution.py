@@ -20,7 +20,7 @@ How it runs on Spark:
 * The fuzzy rule is a blocked join on (city, state) between distinct feed names and distinct
   master names: each name pair is scored once, pairs whose lengths or letter counts make the
   threshold unreachable are dropped inside the join (a proven bound, evaluated in the JVM, that
-  removes about four in five pairs), and large blocks are salted into sub-blocks sized by their
+  removes about four in five pairs), and large blocks are cut into a grid of cells sized by their
   pair count, so one very large city neither occupies a single task in the join nor a single
   Python worker in the Arrow-batched score.
 """
@@ -85,35 +85,48 @@ def salted_block_join(left: DataFrame, right: DataFrame, extra_condition=None, p
     """All (left, right) pairs sharing a (city, state) block, spread evenly over tasks.
 
     One block can hold a large share of both sides, and its pairs grow with the product of the
-    two. Each block is split into ``salts = ceil(left_rows * right_rows / pairs_per_task)``
-    sub-blocks: a left row goes to one sub-block (by a hash of its name) and the right rows are
-    copied into every sub-block of their block, so each pair is still produced exactly once
-    while a hot block is worked on by many tasks. Both sides are hash-partitioned on (block,
-    sub-block) with an explicit partition count, which adaptive execution keeps (it would
+    two. Each block is cut into a grid of ``a x b`` cells with ``a * b ~ left_rows * right_rows /
+    pairs_per_task``: a left row lands in one grid row (by a hash of its name) and is copied
+    into the ``b`` cells of that row, a right row lands in one grid column and is copied into
+    its ``a`` cells, so each pair meets in exactly one cell. ``a`` and ``b`` follow the sides'
+    sizes (``a / b ~ left_rows / right_rows``), which keeps the copies near ``sqrt`` of the
+    pairs instead of copying a whole side per sub-block. Both sides are hash-partitioned on
+    (block, cell) with an explicit partition count, which adaptive execution keeps (it would
     otherwise merge these byte-small inputs into one task), and the join reuses that
     partitioning without another shuffle.
     """
     spark = left.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    nl, nr = F.col("__nl"), F.col("__nr")
+    cells = F.greatest(F.lit(1.0), F.ceil(nl * nr / F.lit(pairs_per_task)).cast("double"))
+    grid_rows = F.least(nl, F.greatest(F.lit(1), F.round(F.sqrt(cells * nl / nr)).cast("long")))
     sizes = (
         left.groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("__nl"))
         .join(right.groupBy(*BLOCK).agg(F.count(F.lit(1)).alias("__nr")), BLOCK)
-        .select(*BLOCK, F.least(F.col("__nl"), F.greatest(F.lit(1), F.ceil(F.col("__nl") * F.col("__nr") / F.lit(pairs_per_task))))
-                .cast("int").alias("__salts"))
+        .withColumn("__a", grid_rows.cast("int"))
+        .withColumn("__b", F.least(nr, F.greatest(F.lit(1), F.ceil(cells / F.col("__a")).cast("long"))).cast("int"))
+        .select(*BLOCK, "__a", "__b")
+    )
+    l = (
+        left.join(sizes, BLOCK)
+        .withColumn("__i", F.pmod(F.xxhash64("left_name"), F.col("__a")).cast("int"))
+        .withColumn("__j", F.explode(F.sequence(F.lit(0), F.col("__b") - 1)))
+        .drop("__a", "__b")
     )
-    l = left.join(sizes, BLOCK).withColumn("__salt", F.pmod(F.xxhash64("left_name"), F.col("__salts")).cast("int")).drop("__salts")
     r = (
         right.join(sizes, BLOCK)
-        .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.col("__salts") - 1)))
-        .drop("__salts")
-        .withColumnsRenamed({"city_upper": "__r_city", "state_upper": "__r_state", "__salt": "__r_salt"})
+        .withColumn("__r_j", F.pmod(F.xxhash64("right_name"), F.col("__b")).cast("int"))
+        .withColumn("__r_i", F.explode(F.sequence(F.lit(0), F.col("__a") - 1)))
+        .drop("__a", "__b")
+        .withColumnsRenamed({"city_upper": "__r_city", "state_upper": "__r_state"})
     )
-    l = l.repartition(parts, "city_upper", "state_upper", "__salt")
-    r = r.repartition(parts, "__r_city", "__r_state", "__r_salt")
-    cond = (F.col("city_upper") == F.col("__r_city")) & (F.col("state_upper") == F.col("__r_state")) & (F.col("__salt") == F.col("__r_salt"))
+    l = l.repartition(parts, "city_upper", "state_upper", "__i", "__j")
+    r = r.repartition(parts, "__r_city", "__r_state", "__r_i", "__r_j")
+    cond = ((F.col("city_upper") == F.col("__r_city")) & (F.col("state_upper") == F.col("__r_state"))
+            & (F.col("__i") == F.col("__r_i")) & (F.col("__j") == F.col("__r_j")))
     if extra_condition is not None:
         cond = cond & extra_condition()
-    return l.join(r, cond, "inner").drop("__salt", "__r_city", "__r_state", "__r_salt")
+    return l.join(r, cond, "inner").drop("__i", "__j", "__r_city", "__r_state", "__r_i", "__r_j")
 
 
 def score_name_pairs(left: DataFrame, right: DataFrame, threshold: int | None) -> DataFrame:
