@@ -75,3 +75,20 @@ def test_status_counts_equal_backfill_counts(spark, small_dir):
     expected = grade_versions_from_log(feed, master).groupBy(
         month_start(F.col("valid_from")).alias("load_month"), "resolution_status").agg(F.count(F.lit(1)).alias("deliveries"))
     assert same(counts, expected)
+
+
+def test_metric_merge_is_idempotent_and_keeps_later_rows(spark, odd_dir):
+    from vitalmerge.sources import read_quality_metrics
+    from vitalmerge.streaming.metrics_ingest import current_metrics, merge_metrics_batch
+
+    work = tempfile.mkdtemp(prefix="merge-")
+    handle = merge_metrics_batch(spark, f"{work}/current", buckets=8)
+    rows = read_quality_metrics(spark, odd_dir)
+    late, early = rows.where("created_at >= '2025-06-01'"), rows.where("created_at < '2025-06-01'")
+    handle(late, 0)
+    handle(early, 1)  # older restatements arriving later never replace newer ones
+    handle(early, 1)  # a retried batch
+    got = current_metrics(spark, f"{work}/current")
+    want = current_first_party_metrics(spark, odd_dir).drop("restatements")
+    assert got.count() == want.count()
+    assert same(got.select("metric_id", "created_at"), want.select("metric_id", "created_at"))
