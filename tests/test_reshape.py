@@ -33,6 +33,7 @@ def test_seven_long_rows_per_record_with_nulls_kept(spark):
 
 def test_unified_union_keeps_text_flags_and_null_period_end(spark):
     fact = resolved_columns(resolve(feed_df(spark).where("facility_id = 'V2'"), master_df(spark)))
+    # a made-up first-party metric row, repeated exactly
     first_party = staged_quality_metrics(spark.createDataFrame(
         [("M1", "H2", "CMS", "SAFETY", "infection_score", "COMPLETE", 1.5, T(2025, 1, 2), T(2025, 1, 1), T(2025, 3, 31))] * 2,
         QUALITY_METRICS))

@@ -11,6 +11,7 @@ from vitalmerge.sources import HOSPITALS, SAFETY_GRADES
 
 T = dt.datetime
 
+# Hospitals, provider ids and facilities below are made up for the test.
 MASTER = [
     ("H1", "010001", "Mercy General Hospital", "Austin", "TX", 450, T(2024, 6, 1)),
     ("H2", "010002", "St Mary Hospital", "Dallas", "TX", 99, T(2025, 1, 5)),
