@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import month_start, period_start, quarter_start
-from ..operators.dedup import latest_per_key, top_per_key
+from ..operators.dedup import top_per_key
 from ..operators.metrics import define_metrics, mean_of, query_metrics, row_count, rows_where
-from ..sources import read_hospitals, read_load_runs
+from ..sources import read_load_runs
 from . import model
 from .history import first_seen_from_log, first_seen_grades
 from .marts import grades_with_hospital_df, latest_hospital_rows, size_category, unified_quality_fact_df
 from .resolution import load_inputs
-from .staging import staged_hospitals
 
 SAFETY_METRICS = define_metrics({
     "hospitals_reported": row_count,
