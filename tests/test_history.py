@@ -78,3 +78,12 @@ def test_grade_history_equals_snapshots_at_each_run(spark, small_dir):
     via_history = grades_fact_from_history(one_pass)
     assert direct.exceptAll(via_history).count() == 0 and via_history.exceptAll(direct).count() == 0
     assert direct.columns == model.GRADES_FACT.names
+
+
+def test_first_seen_from_log_equals_first_backfill_version(spark, odd_dir):
+    from vitalmerge.plans.history import first_seen_from_log, grade_versions_from_log
+
+    feed, master = load_inputs(spark, odd_dir)
+    direct = first_seen_from_log(feed, master)
+    via_history = first_seen(grade_versions_from_log(feed, master), "_surrogate_key").select(*direct.columns)
+    assert direct.exceptAll(via_history).count() == 0 and via_history.exceptAll(direct).count() == 0

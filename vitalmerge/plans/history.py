@@ -56,14 +56,21 @@ def first_seen_from_log(feed: DataFrame, master: DataFrame) -> DataFrame:
     """First-seen row of every record from the full delivery log.
 
     Resolution is row by row, so the earliest delivery of each key is picked first and only those
-    are resolved; ``valid_to`` is the load time of the key's next delivery.
+    are resolved. ``valid_to`` is the load time of the key's next delivery, found by aggregation:
+    the distinct load times are combined before the shuffle, so no task holds all deliveries of a
+    key, however many there are.
     """
     deliveries = feed.where(F.col("created_at").isNotNull())
-    one_per_time = top_per_key(deliveries, ["_surrogate_key", "created_at"], [])
-    timed = with_validity(one_per_time.withColumn(VALID_FROM, F.col("created_at")), "_surrogate_key")
-    first = first_seen(timed, "_surrogate_key")
-    resolved = resolve(first, master)
-    return resolved.select(*model.RESOLVED_COLUMNS, F.col(VALID_FROM).alias(VERSION_AT), VALID_FROM, "valid_to")
+    first = top_per_key(deliveries, ["_surrogate_key"], [F.col("created_at").asc()])
+    times = deliveries.select("_surrogate_key", F.col("created_at").alias("__t")).distinct()
+    following = (
+        times.join(first.select("_surrogate_key", F.col("created_at").alias("__first")), "_surrogate_key")
+        .where(F.col("__t") > F.col("__first"))
+        .groupBy("_surrogate_key")
+        .agg(F.min("__t").alias("valid_to"))
+    )
+    resolved = resolve(first.join(following, "_surrogate_key", "left"), master)
+    return resolved.select(*model.RESOLVED_COLUMNS, F.col("created_at").alias(VERSION_AT), F.col("created_at").alias(VALID_FROM), "valid_to")
 
 
 def hospital_versions(hospitals: DataFrame, load_runs: DataFrame) -> DataFrame:
