@@ -27,7 +27,7 @@ LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 
 
 def beginnings(text: str | None) -> np.ndarray:
-    """Keys of all words' beginnings, by length and then word."""
+    """All words' beginnings, by length and then word, as the bytes themselves."""
     raw = (text or "").encode("utf-8", "surrogatepass").lower()
     letter = np.zeros(len(raw) + 2, bool)
     letter[1:-1] = LETTER[np.frombuffer(raw, np.uint8)]
@@ -39,16 +39,42 @@ def beginnings(text: str | None) -> np.ndarray:
         own = eight if n == 8 else eight[size > n]
         cut = np.minimum(size if n == 8 else n, 8).astype(np.uint64)
         mask = np.uint64(2**64 - 1) >> (np.uint64(64) - np.uint64(8) * cut)
-        out.append((own & mask) * GOLDEN + np.uint64(n))
+        out.append(own & mask)
     return np.concatenate(out)
 
 
-def _training_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [np.unique(beginnings(t.as_py())) for t in batch.column(0)]
-        toxic = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), [len(s) for s in sets])
-        keys, at = np.unique(np.concatenate(sets), return_inverse=True) if sets else (np.zeros(0, np.uint64), np.zeros(0, int))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.bincount(at, toxic, len(keys))), pa.array(np.bincount(at, minlength=len(keys)).astype(float))], ["word", "toxic", "docs"])
+def _count_keys(known: np.ndarray | None = None):
+    """In how many documents each key occurs: all keys, or those of the sorted array ``known``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.zeros(0, np.uint64)]
+        for batch in batches:
+            for text in batch.column(0):
+                keys = np.unique(beginnings(text.as_py()))
+                if known is not None and len(known):
+                    keys = keys[known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys]
+                found.append(keys)
+        keys, docs = np.unique(np.concatenate(found), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(docs)], ["word", "docs"])
+
+    return run
+
+
+def shortest_beginnings(toxic: dict[int, int], clean: dict[int, int], rows: int) -> list[int]:
+    """Beginnings that speak for toxicity, each the shortest of its kind, the most frequent first.
+
+    One must occur in at least 2 % of the toxic texts, and nine times as often there as in others.
+    """
+    least, chosen = max(3, rows // 50), set()
+    telling = {w for w, n in toxic.items() if n >= least and clean.get(w, 0) <= n / 9}
+    for word in telling:
+        cuts = (word & (1 << 8 * n) - 1 for n in LENGTHS)
+        chosen.add(next(c for c in cuts if c in telling))
+    return sorted(chosen, key=lambda w: (-toxic[w], w))[:LEXICON]
+
+
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys * GOLDEN >> np.uint64(48)).astype(np.int64)
 
 
 class ToxicityModel:
@@ -57,7 +83,7 @@ class ToxicityModel:
     def __init__(self, keys: np.ndarray):
         self.keys = np.sort(keys)
         self.maybe = np.zeros(1 << 16, bool)
-        self.maybe[(self.keys >> np.uint64(48)).astype(np.int64)] = True
+        self.maybe[_slot(self.keys)] = True
         self.weights, self.bias = np.zeros(len(keys) + 2), -3.0
 
     def votes(self, text: str | None) -> np.ndarray:
@@ -65,7 +91,7 @@ class ToxicityModel:
         found = beginnings(text)
         out = np.zeros(len(self.keys) + 2, np.float32)
         if len(self.keys) and len(found):
-            near = found[self.maybe[(found >> np.uint64(48)).astype(np.int64)]]
+            near = found[self.maybe[_slot(found)]]
             at = np.minimum(np.searchsorted(self.keys, near), len(self.keys) - 1)
             hits = at[self.keys[at] == near]
             out[hits] = 1
@@ -88,14 +114,18 @@ class ToxicityModel:
             y = 0.5 * given + 0.5 / (1 + np.exp(-np.clip(score, -30, 30)))
         return y
 
-    def fit(self, votes: np.ndarray, given: np.ndarray, steps: int = 400, rate: float = 1.0) -> ToxicityModel:
+    def fit(self, votes: np.ndarray, given: np.ndarray, steps: int = 15, ridge: float = 0.1) -> ToxicityModel:
+        """Logistic regression on the posterior labels, by Newton steps."""
         target = self.label_posteriors(votes, given)
-        momentum = np.zeros(votes.shape[1] + 1)
+        x = np.hstack([votes, np.ones((len(votes), 1), votes.dtype)])
+        w = np.append(self.weights, self.bias)
+        pull = np.append(np.full(len(self.weights), ridge), 1e-6)
         for _ in range(steps):
-            miss = target - 1 / (1 + np.exp(-(votes @ self.weights + self.bias)))
-            momentum = 0.9 * momentum + np.append(votes.T @ miss, miss.sum()) / len(target)
-            self.weights += rate * (momentum[:-1] - 1e-4 * self.weights)
-            self.bias += rate * momentum[-1]
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            slope = x.T @ (target - p) - pull * w
+            bend = (x * (p * (1 - p) + 1e-6)[:, None].astype(x.dtype)).T @ x + np.diag(pull)
+            w = w + np.clip(np.linalg.solve(bend, slope), -3, 3)
+        self.weights, self.bias = w[:-1], float(w[-1])
         return self
 
     def score(self, text: str | None) -> float:
@@ -106,9 +136,12 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Toxi
     """Learn from at most ``most`` labelled documents, chosen by a hash of their id."""
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("double")).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    counts = rows.mapInArrow(_training_keys, "word long, toxic double, docs double").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-    telling = counts.where("toxic >= 2 and toxic >= 0.9 * docs").orderBy(F.desc("toxic"), "word").limit(LEXICON).collect()
-    model = ToxicityModel(np.array([r.word for r in telling], np.int64).view(np.uint64))
+    count = lambda part, known=None: part.select("text").mapInArrow(_count_keys(known), "word long, docs long").groupBy("word").agg(F.sum("docs").alias("docs"))
+    unsigned = lambda counts: {r.word & (1 << 64) - 1: r.docs for r in counts.collect()}
+    toxic = unsigned(count(rows.where("toxic = 1")).where("docs >= 3"))
+    clean = unsigned(count(rows.where("toxic <> 1"), np.array(sorted(toxic), np.uint64))) if toxic else {}
+    telling = shortest_beginnings(toxic, clean, chosen.where("toxic = 1").count())
+    model = ToxicityModel(np.array(telling, np.uint64))
 
     def cast_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
