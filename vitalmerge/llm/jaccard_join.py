@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import component_labels
 from ..sources.workspace import shared_dir
-from .words import EXCHANGE_SCHEMA, GOLDEN, as_batch, bucket_count, bucket_rows, joined, ngram_hashes, word_hashes
+from .words import EXCHANGE_SCHEMA, GOLDEN, as_batch, batch_number, bucket_count, bucket_rows, joined, ngram_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -48,62 +48,68 @@ def needed(n: np.ndarray | int, percent: int = PERCENT):
 
 def _deal(buckets: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for k, batch in enumerate(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             sets = [shingle_set(x.as_py(), size) for x in batch.column(1)]
             if not sets:
                 continue
             counts = np.array([len(x) for x in sets], np.int32)
-            rows = [(-1 - int(ids[0]) % buckets, ids, counts, np.zeros(0, np.uint64))]  # sizes travel apart
+            rows = [(-1 - k % buckets, ids, counts, np.zeros(0, np.uint64))]  # sizes travel apart
             rows += bucket_rows(ids, counts, np.concatenate(sets), buckets)
-            yield as_batch(("bucket", "docs", "counts", "items"), [pa.array([r[0] for r in rows], pa.int32()), *([r[k].tobytes() for r in rows] for k in (1, 2, 3))])
+            yield as_batch(
+                ("bucket", "batch", "docs", "counts", "items"),
+                [pa.array([r[0] for r in rows], pa.int32()), [batch_number(k)] * len(rows), *(pa.array([r[c].tobytes() for r in rows], pa.binary()) for c in (1, 2, 3))],
+            )
 
     return run
 
 
+SHARED = pa.schema([("batch", pa.int64()), ("docs", pa.binary()), ("counts", pa.binary()), ("items", pa.binary()), ("freq", pa.binary())])
+
+
 def _shared_items(table: pa.Table) -> pa.Table:
     """Sizes as they are; of a bucket's shingles, those of two documents or more with their frequency."""
-    docs, counts = joined(table, "docs", np.int64), joined(table, "counts", np.int32)
     if table.column("bucket")[0].as_py() < 0:
-        none = pa.nulls(len(docs), pa.binary())
-        return pa.table({"doc_id": docs, "n": counts.astype(np.int64), "items": none, "freq": none})
+        return table.select(["batch", "docs", "counts", "items"]).append_column("freq", pa.nulls(table.num_rows, pa.binary())).cast(SHARED)
     items = joined(table, "items", np.uint64)
     order = np.argsort(items, kind="stable")
-    first = np.flatnonzero(np.diff(items[order], prepend=items[order[:1]] - np.uint64(1)))
+    first = np.flatnonzero(np.diff(items[order], prepend=~items[order[:1]]))
     times = np.diff(first, append=len(items))
     freq = np.empty(len(items), np.int32)
     freq[order] = np.repeat(times, times)
-    keep = freq > 1
-    owner = np.repeat(np.arange(len(docs)), counts)[keep]
-    items, freq = items[keep], freq[keep]
-    edges = np.flatnonzero(np.diff(owner, prepend=-1, append=len(docs)))
-    spans = list(zip(edges[:-1], edges[1:]))
-    return pa.table({
-        "doc_id": pa.array(docs[owner[edges[:-1]]] if spans else [], pa.int64()),
-        "n": pa.array(np.zeros(len(spans), np.int64)),
-        "items": pa.array([items[a:b].tobytes() for a, b in spans], pa.binary()),
-        "freq": pa.array([freq[a:b].tobytes() for a, b in spans], pa.binary()),
-    })
+    rows, at = [], 0
+    for batch, docs, counts in zip(*(table.column(c).to_pylist() for c in ("batch", "docs", "counts"))):
+        counts = np.frombuffer(counts, np.int32)
+        part = slice(at, at := at + int(counts.sum()))
+        keep = freq[part] > 1
+        left = np.bincount(np.repeat(np.arange(len(counts)), counts)[keep], minlength=len(counts)).astype(np.int32)
+        if keep.any():
+            rows.append((batch, np.frombuffer(docs, np.int64)[left > 0].tobytes(), left[left > 0].tobytes(), items[part][keep].tobytes(), freq[part][keep].tobytes()))
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), SHARED.types)] if rows else [pa.array([], t) for t in SHARED.types], schema=SHARED)
 
 
 def _prepare(percent: int):
-    """Of documents that can link at all: the set's key, its group and its rarest shingles."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc, n, items, freq in zip(*(c.to_pylist() for c in batch.columns)):
-                items, freq = np.frombuffer(b"".join(items), np.uint64), np.frombuffer(b"".join(freq), np.int32)
-                if not n or len(items) < needed(n, percent):
-                    out.append((doc, n, None, None, None, None))
-                    continue
-                order = np.lexsort((items, freq))
-                # Shingles of one document only are the rarest, and cannot be shared.
-                rare = items[order][: max(0, n - needed(n, percent) + 1 - (n - len(items)))]
-                items = np.sort(items)
-                key = xxhash.xxh3_128_digest(items.tobytes()) if len(items) == n else int(doc).to_bytes(8, "little", signed=True)
-                out.append((doc, n, key, int(np.min(items * GOLDEN).view(np.int64)), items.tobytes(), rare.view(np.int64).tolist()))
-            yield pa.RecordBatch.from_pylist([dict(zip(SETS.names, r)) for r in out], SETS)
+    """Of a batch's documents that can link at all: the set's key, its group and its rarest shingles."""
+
+    def run(table: pa.Table) -> pa.Table:
+        sized = np.array([f is None for f in table.column("freq").to_pylist()])
+        sizes, shared = table.filter(pa.array(sized)), table.filter(pa.array(~sized))
+        ids, total = joined(sizes, "docs", np.int64), joined(sizes, "counts", np.int32)
+        owner = np.repeat(joined(shared, "docs", np.int64), joined(shared, "counts", np.int32))
+        order = np.argsort(owner, kind="stable")
+        owner, all_items, all_freq = owner[order], joined(shared, "items", np.uint64)[order], joined(shared, "freq", np.int32)[order]
+        out = []
+        for doc, n, start, end in zip(ids.tolist(), total.tolist(), np.searchsorted(owner, ids), np.searchsorted(owner, ids, "right")):
+            items, freq = all_items[start:end], all_freq[start:end]
+            if not n or len(items) < needed(n, percent):
+                out.append((doc, n, None, None, None, None))
+                continue
+            # Shingles of one document only are the rarest, and cannot be shared.
+            rare = items[np.lexsort((items, freq))][: max(0, n - needed(n, percent) + 1 - (n - len(items)))]
+            items = np.sort(items)
+            key = xxhash.xxh3_128_digest(items.tobytes()) if len(items) == n else doc.to_bytes(8, "little", signed=True)
+            out.append((doc, n, key, int(np.min(items * GOLDEN).view(np.int64)), items.tobytes(), rare.view(np.int64).tolist()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), SETS.types)], schema=SETS)
 
     return run
 
@@ -144,20 +150,20 @@ def duplicate_classes(docs: DataFrame, percent: int = PERCENT, size: int = SHING
     """``doc_id, n_shingles, component_id`` for each document (``doc_id``, ``text``).
 
     ``component_id`` is the smallest doc_id that links reach. Null and blank texts have no shingles
-    and link with nothing; an empty table gives an empty result; other columns are ignored. Rows
-    repeating a doc_id count as one document if their texts agree.
+    and link with nothing; an empty table gives an empty result; other columns are ignored. ``doc_id`` names a
+    document and should not repeat.
     """
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     buckets = bucket_count(docs)
-    per_doc = (
+    sets = (
         docs.mapInArrow(_deal(buckets, size), EXCHANGE_SCHEMA)
         .groupBy("bucket")
-        .applyInArrow(_shared_items, "doc_id long, n long, items binary, freq binary")
-        .groupBy("doc_id")
-        .agg(F.max("n").alias("n"), F.collect_list("items").alias("items"), F.collect_list("freq").alias("freq"))
+        .applyInArrow(_shared_items, "batch long, docs binary, counts binary, items binary, freq binary")
+        .groupBy("batch")
+        .applyInArrow(_prepare(percent), "doc_id long, n long, key binary, grp long, items binary, rare array<long>")
+        .checkpoint()
     )
-    sets = per_doc.mapInArrow(_prepare(percent), "doc_id long, n long, key binary, grp long, items binary, rare array<long>").checkpoint()
     able = sets.where("key is not null")
     copies = able.groupBy("key").agg(F.min("doc_id").alias("keeper"))
     members = able.join(copies.select(F.col("keeper").alias("doc_id")), "doc_id").drop("key")

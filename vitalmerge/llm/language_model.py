@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.workspace import shared_dir
-from .words import EXCHANGE_SCHEMA, as_batch, bucket_count, bucket_rows, joined
+from .words import EXCHANGE_SCHEMA, as_batch, batch_number, bucket_count, bucket_rows, joined
 
 FREQUENT = 46  # words with a class of their own
 ENDINGS = 48  # classes of other words; below 64, as it takes six bits of a word's hash
@@ -77,7 +77,7 @@ def classes_of(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def _deal(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for k, batch in enumerate(batches):
             ids, learn = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2).to_numpy(zero_copy_only=False)
             found = [np.unique(word_keys(t.as_py()), return_counts=True) for t in batch.column(1)]
             if not found:
@@ -86,11 +86,15 @@ def _deal(buckets: int):
             times = np.concatenate([n for _, n in found]).astype(np.int32)
             learnt = np.repeat(learn, counts)
             rows = list(bucket_rows(ids, counts, np.concatenate([k for k, _ in found]), buckets, np.where(learnt, times, -times).astype(np.int32)))
-            yield as_batch(("bucket", "docs", "counts", "items", "times"), [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k].tobytes() for r in rows], pa.binary()) for k in (1, 2, 3, 4))])
+            yield as_batch(
+                ("bucket", "batch", "docs", "counts", "items", "times"),
+                [pa.array([r[0] for r in rows], pa.int32()), pa.array([batch_number(k)] * len(rows), pa.int64()), *(pa.array([r[c].tobytes() for r in rows], pa.binary()) for c in (1, 2, 3, 4))],
+            )
 
     return run
 
 
+PACKED = pa.schema([("kind", pa.int32()), ("batch", pa.int64()), ("ids", pa.binary()), ("amount", pa.binary()), ("number", pa.binary())])
 SUMS = pa.schema([("kind", pa.int32()), ("id", pa.int64()), ("amount", pa.float64()), ("number", pa.int64())])
 
 
@@ -108,12 +112,23 @@ def _count_words(table: pa.Table) -> pa.Table:
     known = np.bincount(owner, weight * (count > 0), len(docs)).astype(np.int64)
     ending, learnt = (words & LOW).astype(np.int64), total > 0
     top = np.argsort(-total, kind="stable")[:FREQUENT]
-    parts = [
-        (0, docs, amount, known),
-        (1, np.arange(ENDINGS), np.bincount(ending, total, ENDINGS), np.bincount(ending[learnt], minlength=ENDINGS)),
-        (2, words[top].view(np.int64), total[top].astype(float), total[top]),
-    ]
-    return pa.table([np.concatenate(c) for c in zip(*((np.full(len(p[1]), p[0], np.int32), *p[1:]) for p in parts))], schema=SUMS)
+    bucket = table.column("bucket")[0].as_py()
+    parts, at = [
+        (1, bucket, np.arange(ENDINGS), np.bincount(ending, total, ENDINGS), np.bincount(ending[learnt], minlength=ENDINGS)),
+        (2, bucket, words[top].view(np.int64), total[top].astype(float), total[top]),
+    ], 0
+    for batch, ids in zip(table.column("batch").to_pylist(), table.column("docs").to_pylist()):
+        part = slice(at, at := at + len(ids) // 8)
+        parts.append((0, batch, docs[part], amount[part], known[part]))
+    return pa.table([pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.int64()), *(pa.array([p[c].tobytes() for p in parts], pa.binary()) for c in (2, 3, 4))], schema=PACKED)
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """One row for each id of a batch."""
+    ids, at = np.unique(joined(table, "ids", np.int64), return_inverse=True)
+    amount, number = np.bincount(at, joined(table, "amount", np.float64), len(ids)), np.zeros(len(ids), np.int64)
+    np.add.at(number, at, joined(table, "number", np.int64))
+    return pa.table([np.full(len(ids), table.column("kind")[0].as_py(), np.int32), ids, amount, number], schema=SUMS)
 
 
 def score_texts(docs: DataFrame, learn: str = "true") -> DataFrame:
@@ -128,9 +143,9 @@ def score_texts(docs: DataFrame, learn: str = "true") -> DataFrame:
     sums = (
         docs.mapInArrow(_deal(bucket_count(docs)), EXCHANGE_SCHEMA + ", times binary")
         .groupBy("bucket")
-        .applyInArrow(_count_words, "kind int, id long, amount double, number long")
-        .groupBy("kind", "id")
-        .agg(F.sum("amount").alias("amount"), F.sum("number").alias("number"))
+        .applyInArrow(_count_words, "kind int, batch long, ids binary, amount binary, number binary")
+        .groupBy("kind", "batch")
+        .applyInArrow(_add_up, "kind int, id long, amount double, number long")
         .checkpoint()
     )
     ends = docs.where("learn").count()
@@ -139,7 +154,7 @@ def score_texts(docs: DataFrame, learn: str = "true") -> DataFrame:
     order = np.argsort(frequent)
     frequent, times = frequent[order], np.array([r.number for r in top], float)[order]
     words, types = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    for r in sums.where("kind = 1").collect():
+    for r in sums.where("kind = 1").groupBy("id").agg(F.sum("amount").alias("amount"), F.sum("number").alias("number")).collect():
         words[r.id], types[r.id] = r.amount, r.number
     tokens, distinct = int(words.sum()) + ends, int(types.sum()) + (ends > 0)
     np.subtract.at(words, (frequent & LOW).astype(int), times)

@@ -11,11 +11,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that spreads bits
-EXCHANGE_SCHEMA = "bucket int, docs binary, counts binary, items binary"
+EXCHANGE_SCHEMA = "bucket int, batch long, docs binary, counts binary, items binary"
 BYTES_PER_BUCKET = 24_000_000  # of text; about 4 million words, some 40 MB in a task
 
 
@@ -60,6 +61,11 @@ def bucket_rows(doc_ids: np.ndarray, counts: np.ndarray, items: np.ndarray, buck
         yield (int(home[start]), doc_ids[who], n.astype(np.int32), items[start:end], *(x[start:end] for x in extra))
 
 
+def batch_number(k: int) -> int:
+    """A number for the k-th batch of this task; what belongs to its documents comes together under it."""
+    return (TaskContext.get().partitionId() << 32) + k
+
+
 def joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
     """The packed arrays of a column, one after the other."""
     return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
