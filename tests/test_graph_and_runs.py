@@ -48,3 +48,9 @@ def test_first_run_seeing_matches_brute_force(spark):
         if later:
             want[i] = min(later)
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(300).selectExpr("explode(array(lpad(id, 4, '0'), lpad(id + 1, 4, '0'))) as left", "concat('link-', id) as right")
+    labels = component_labels(edges)
+    assert labels.count() == 301 and labels.select("label").distinct().count() == 1

@@ -64,6 +64,7 @@ def test_metrics_stream_keeps_latest_restatement(spark, odd_dir):
     # ties between different rows of one id and time may keep either row
     keys = ["metric_id", "created_at"]
     assert same(streamed.select(*keys), batch.select(*keys))
+    assert same(streamed, batch.select(streamed.columns))
 
 
 def test_status_counts_equal_backfill_counts(spark, small_dir):
@@ -77,18 +78,14 @@ def test_status_counts_equal_backfill_counts(spark, small_dir):
     assert same(counts, expected)
 
 
-def test_metric_merge_is_idempotent_and_keeps_later_rows(spark, odd_dir):
+def test_retried_metric_batch_replaces_only_itself(spark, odd_dir):
     from vitalmerge.sources import read_quality_metrics
-    from vitalmerge.streaming.metrics_ingest import current_metrics, merge_metrics_batch
-
-    work = tempfile.mkdtemp(prefix="merge-")
-    handle = merge_metrics_batch(spark, f"{work}/current", buckets=8)
-    rows = read_quality_metrics(spark, odd_dir)
-    late, early = rows.where("created_at >= '2025-06-01'"), rows.where("created_at < '2025-06-01'")
-    handle(late, 0)
-    handle(early, 1)  # older restatements arriving later never replace newer ones
-    handle(early, 1)  # a retried batch
-    got = current_metrics(spark, f"{work}/current")
-    want = current_first_party_metrics(spark, odd_dir).drop("restatements")
-    assert got.count() == want.count()
-    assert same(got.select("metric_id", "created_at"), want.select("metric_id", "created_at"))
+    from vitalmerge.streaming.metrics_ingest import current_metrics, store_metrics_batch
+
+    path = f"{tempfile.mkdtemp(prefix='metrics-')}/current"
+    handle, rows = store_metrics_batch(path), read_quality_metrics(spark, odd_dir)
+    handle(rows.where("created_at >= '2025-06-01'"), 0)
+    handle(rows.where("created_at < '2025-06-01'").limit(5), 1)
+    handle(rows.where("created_at < '2025-06-01'"), 1)
+    expected = current_first_party_metrics(spark, odd_dir)
+    assert same(current_metrics(spark, path), expected.select(current_metrics(spark, path).columns))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +23,13 @@ def month_start(col: Column) -> Column:
 
 def quarter_start(col: Column) -> Column:
     return period_start(col, "quarter")
+
+
+def clock_time(value: datetime) -> Column:
+    """A given time as the zone-free value it reads as, whatever zones driver and session are in."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def seconds_between(later: Column, earlier: Column) -> Column:
+    """Seconds between two zone-free times, as a decimal; daylight saving plays no part."""
+    return (later - earlier).cast("interval second").cast("decimal(20,6)")

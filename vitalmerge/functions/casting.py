@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def strip_blanks(col: Column) -> Column:
     """Remove surrounding white space (any Unicode white space, not only the blank)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.regexp_replace(col, r"(?U)\A\s+|\s+\z", "")
 
 
 def is_decimal_text(col: Column) -> Column:
@@ -22,7 +22,7 @@ def is_decimal_text(col: Column) -> Column:
 def lenient_double(col: Column) -> Column:
     """Text read as a decimal number after trimming; anything else (letters, empty) is NULL."""
     stripped = strip_blanks(col)
-    return F.when(stripped.rlike(DECIMAL_TEXT), stripped.cast("double"))
+    return F.when(stripped.rlike(DECIMAL_TEXT), stripped.try_cast("double"))
 
 
 def strict_double(col: Column) -> Column:

@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import clock_time
+
 VERSION_AT = "version_at"
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -100,7 +102,7 @@ def snapshot(
     differs from the open version in any ``compare`` column (default all), NULL equal to NULL.
     Keys absent from ``current`` stay open. A ``run_ts`` already recorded appends nothing.
     """
-    stamp = F.lit(run_ts).cast("timestamp_ntz")
+    stamp = clock_time(run_ts)
     compare = list(compare or current.columns)
     stamped = lambda df: df.withColumn(VERSION_AT, stamp).withColumn(VALID_FROM, stamp)
     if history is None:
@@ -116,7 +118,7 @@ def snapshot(
 
 def as_of(history: DataFrame, ts) -> DataFrame:
     """The versions valid at ``ts``: ``valid_from <= ts`` and (``valid_to`` NULL or ``> ts``)."""
-    at = F.lit(ts).cast("timestamp_ntz")
+    at = clock_time(ts)
     return history.where((F.col(VALID_FROM) <= at) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > at)))
 
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import month_start
+from ..functions import clock_time, month_start, seconds_between
 from ..operators.dedup import latest_per_key
 from ..sources import read_quality_metrics, read_safety_grades
 from . import model
@@ -41,11 +41,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late deliveries arrive after the month they describe, per grade month."""
     feed = read_safety_grades(spark, data_dir).where(F.col("loaded_at").isNotNull())
     gap = _month_index(F.col("loaded_at")) - _month_index(F.col("grade_date"))
-    lag_days = F.floor((F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("grade_date").cast("timestamp"))) / F.lit(86400 * 10**6))
+    lag_days = F.floor(seconds_between(F.col("loaded_at"), F.col("grade_date")) / 86400)
     return feed.groupBy(month_start(F.col("grade_date")).alias("grade_month")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_if(gap > model.LOOKBACK_MONTHS).alias("beyond_lookback"),
-        F.count_if(F.col("loaded_at") < F.lit(model.LOAD_BEGIN).cast("timestamp_ntz")).alias("before_begin"),
+        F.count_if(F.col("loaded_at") < clock_time(model.LOAD_BEGIN)).alias("before_begin"),
         F.max(lag_days).cast("long").alias("max_lag_days"),
     )
 
@@ -111,7 +111,7 @@ def republished_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_as_of(spark: SparkSession, data_dir: str, at: datetime = datetime(2025, 9, 1)) -> DataFrame:
     """The feed as it stood at ``at``: latest delivery per record loaded by then."""
     feed = read_safety_grades(spark, data_dir)
-    loaded = feed.where(F.col("loaded_at").isNotNull() & (F.col("loaded_at") <= F.lit(at).cast("timestamp_ntz")))
+    loaded = feed.where(F.col("loaded_at").isNotNull() & (F.col("loaded_at") <= clock_time(at)))
     return latest_per_key(loaded, model.RAW_FEED_KEY, "loaded_at").select(*feed.columns)
 
 

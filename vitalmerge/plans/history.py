@@ -19,6 +19,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import clock_time
 from ..operators.dedup import top_per_key
 from ..operators.history import VALID_FROM, VERSION_AT, first_seen, versions_from_observations, with_validity, as_of
 from ..sources import read_hospitals, read_load_runs, read_table, write_table, new_run_dir
@@ -33,7 +34,7 @@ HISTORY_COLUMNS = [VERSION_AT, VALID_FROM, "valid_to"]
 
 def grade_versions(feed: DataFrame, master: DataFrame, load_runs: DataFrame) -> DataFrame:
     """Type-2 history of the resolved feed at the recorded run times."""
-    deliveries = feed.where(F.col("created_at") >= F.lit(model.LOAD_BEGIN).cast("timestamp_ntz"))
+    deliveries = feed.where(F.col("created_at") >= clock_time(model.LOAD_BEGIN))
     observed = first_run_seeing(deliveries, "created_at", load_runs)
     current = top_per_key(observed, model.FEED_KEY + ["observed_at"], [F.col("created_at").desc()])
     resolved = resolve(current, master).select(*model.RESOLVED_COLUMNS, "observed_at")
@@ -164,7 +165,7 @@ def first_seen_grades(feed: DataFrame, master: DataFrame, load_runs: DataFrame)
     the first version therefore equals the first observation and only those rows need resolving.
     Gives the same rows as ``grades_fact_from_history(grade_versions(...))``.
     """
-    deliveries = feed.where(F.col("created_at") >= F.lit(model.LOAD_BEGIN).cast("timestamp_ntz"))
+    deliveries = feed.where(F.col("created_at") >= clock_time(model.LOAD_BEGIN))
     observed = first_run_seeing(deliveries, "created_at", load_runs)
     current = top_per_key(observed, model.FEED_KEY + ["observed_at"], [F.col("created_at").desc()])
     timed = with_validity(current.withColumn(VALID_FROM, F.col("observed_at")).drop("observed_at"), "_surrogate_key")

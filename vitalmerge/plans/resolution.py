@@ -32,7 +32,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import char_histogram, jaro_winkler_col, may_reach, similarity_score
+from ..functions import char_histogram, clock_time, jaro_winkler_col, may_reach, similarity_score
 from ..operators.dedup import latest_per_key
 from . import model
 from .staging import staged_hospitals, staged_safety_grades
@@ -50,9 +50,9 @@ def current_feed(staged_feed: DataFrame, as_of: datetime | None = None, begin: d
     latest delivery per record key (facility, CCN, period; NULLs equal)."""
     rows = staged_feed.where(F.col("created_at").isNotNull())
     if begin is not None:
-        rows = rows.where(F.col("created_at") >= F.lit(begin).cast("timestamp_ntz"))
+        rows = rows.where(F.col("created_at") >= clock_time(begin))
     if as_of is not None:
-        rows = rows.where(F.col("created_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        rows = rows.where(F.col("created_at") <= clock_time(as_of))
     return latest_per_key(rows, model.FEED_KEY, "created_at")
 
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import clock_time
+
 
 def run_times(load_runs: DataFrame) -> DataFrame:
     """Distinct run times (a replayed time counts once)."""
@@ -35,7 +37,7 @@ def first_run_seeing(df: DataFrame, ts_col: str, load_runs: DataFrame, out_col:
     first = load_runs.agg(F.min("run_at")).first()[0]
     if first is None:
         return df.limit(0).withColumn(out_col, F.lit(None).cast("timestamp_ntz"))
-    first_lit = F.lit(first).cast("timestamp_ntz")
+    first_lit = clock_time(first)
     days = intervals.select(
         F.col("run_at").alias("__run_at"),
         F.col("prev_run_at").alias("__prev"),

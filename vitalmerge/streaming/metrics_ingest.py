@@ -1,11 +1,9 @@
 """Stream first-party metrics into a current table holding the latest restatement per id.
 
-The current table is hash-partitioned into buckets of ``metric_id``. Each micro-batch is reduced
-to its latest row per id, merged with the stored rows of only the buckets it touches (a stored
-row is replaced only by a later ``created_at``), and those buckets are rewritten; the rest of
-the table is not read or written. The merged buckets are checkpointed before the overwrite, so
-the write never reads the files it replaces. Merging keeps the latest row, so repeats and a
-retried batch change nothing, and progress lives in the stream's checkpoint for restarts.
+Each micro-batch is reduced to its latest row per id and written as a partition of its own; a retried
+batch replaces only what it wrote before, and no stored row of another batch is ever rewritten.
+Reading takes the latest row of each id, so repeats change nothing. Progress lives in the stream's
+checkpoint for restarts.
 """
 
 from __future__ import annotations
@@ -14,50 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedup import latest_per_key
-from ..sources import QUALITY_METRICS, new_run_dir, shared_dir
+from ..sources import QUALITY_METRICS, new_run_dir
 from .common import open_stream, run_to_completion
 
 COLUMNS = QUALITY_METRICS.names
-BUCKET = "bucket"
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("metric_id")), F.lit(buckets)).cast("int")
-
-
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
-
-
-def merge_metrics_batch(spark: SparkSession, current_path: str, buckets: int):
-    shared_dir(spark)
+def store_metrics_batch(current_path: str):
+    """The ``foreachBatch`` handler that stores a batch's latest row per id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*COLUMNS).withColumn(BUCKET, _bucket(buckets))
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = _stored(spark, current_path)
-        merged = rows if stored is None else stored.where(F.col(BUCKET).isin(touched)).select(*COLUMNS, BUCKET).unionByName(rows)
-        current = latest_per_key(merged, ["metric_id"], "created_at").checkpoint()
-        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(current_path))
+        latest = latest_per_key(batch.select(*COLUMNS), ["metric_id"], "created_at")
+        (latest.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(current_path))
 
     return handle
 
 
 def current_metrics(spark: SparkSession, current_path: str) -> DataFrame:
-    return spark.read.parquet(current_path).select(*COLUMNS)
+    """The latest stored row of each metric id."""
+    return latest_per_key(spark.read.parquet(current_path).select(*COLUMNS), ["metric_id"], "created_at")
 
 
 def stream_quality_metrics_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                                  max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert the streamed metrics by id; returns the current table after all available rows."""
     work_dir = work_dir or new_run_dir(spark, "stream_quality_metrics_ingest")
     stream = open_stream(spark, data_dir, "hospital_quality_metrics", max_files_per_trigger)
     current_path = f"{work_dir}/current"
-    run_to_completion(stream, merge_metrics_batch(spark, current_path, buckets), f"{work_dir}/checkpoint", "metrics_ingest")
+    run_to_completion(stream, store_metrics_batch(current_path), f"{work_dir}/checkpoint", "metrics_ingest")
     return current_metrics(spark, current_path)

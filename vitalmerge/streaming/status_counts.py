@@ -23,7 +23,7 @@ from .feed_ingest import _partition_writer, _stored, skip_stored
 
 def _fingerprint(df: DataFrame):
     """Hash of every raw column (NULL-aware), identifying exact repeats."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in SAFETY_GRADES.names]), {"ignoreNullFields": "false"}), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in SAFETY_GRADES.names]), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
 
 
 def count_batch(spark: SparkSession, master: DataFrame, path: str):
