@@ -19,7 +19,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import clock_time
+from ..functions import clock_time, month_start
 from ..operators.dedup import top_per_key
 from ..operators.history import VALID_FROM, VERSION_AT, first_seen, versions_from_observations, with_validity, as_of
 from ..sources import read_hospitals, read_load_runs, read_table, write_table, new_run_dir
@@ -157,6 +157,39 @@ def frozen_match_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hospital_history_as_of(spark: SparkSession, data_dir: str, at: datetime = datetime(2025, 6, 30)) -> DataFrame:
+    """The hospital master as the recurring run knew it at ``at``, read from the stored history.
+
+    Only what a run had seen by then appears; before the first run there are no rows.
+    """
+    return as_of(hospital_history(spark, data_dir), at)
+
+
+def drift_by_month(history: DataFrame) -> DataFrame:
+    """Per month of first loading: records, and how many of them changed hospital or status between
+    their first and latest version. A change that the latest version undoes does not count."""
+    per_key = history.groupBy("_surrogate_key").agg(
+        F.min_by(F.struct("hospital_id", "resolution_status", "created_at"), F.col(VALID_FROM)).alias("first"),
+        F.max_by(F.struct("hospital_id", "resolution_status"), F.col(VALID_FROM)).alias("latest"),
+    )
+    changed = lambda c: ~F.col(f"first.{c}").eqNullSafe(F.col(f"latest.{c}"))
+    return (
+        per_key.groupBy(month_start(F.col("first.created_at")).alias("load_month"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(changed("hospital_id")).alias("changed_hospital"),
+            F.count_if(changed("resolution_status")).alias("changed_status"),
+            F.count_if(changed("hospital_id") | changed("resolution_status")).alias("changed_records"),
+        )
+        .withColumn("changed_share", F.col("changed_records") / F.col("records"))
+    )
+
+
+def resolution_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each load month were later linked differently, to watch entity resolution over time."""
+    return drift_by_month(_grade_history_df(spark, data_dir))
+
+
 def first_seen_grades(feed: DataFrame, master: DataFrame, load_runs: DataFrame) -> DataFrame:
     """The grades fact computed directly: the first observation of each record at the recorded
     runs, with ``valid_to`` = the run of its next observation.

@@ -18,6 +18,7 @@ from ..operators import checks as C
 from ..sources import (
     new_run_dir,
     read_hospitals,
+    read_load_runs,
     read_quality_metrics,
     read_safety_grades,
     read_table,
@@ -26,8 +27,12 @@ from ..sources import (
     write_table,
 )
 from . import model
+from .history import first_seen_grades
+from .marts import hospital_dimension_df, unified_fact_df
 from .matching import resolved_current_feed
+from .resolution import load_inputs
 from .staging import staged_hospitals, staged_quality_metrics, staged_safety_grades
+from .vendor_metrics import vendor_long_rows
 
 # Not-null checks declared on the staged sources, by staged column name.
 NOT_NULL = {
@@ -124,18 +129,26 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(frames).withColumn("status", C.status_of(F.col("failures")))
 
 
+def _repeated_rows(model_name: str, df: DataFrame, col: str) -> DataFrame:
+    """Rows whose value of ``col`` repeats, as failing rows."""
+    repeated = C.repeated_values(df, col).select(F.col("repeated_value").alias("__v"))
+    rows = df.join(repeated, df[col].cast("string") == repeated["__v"], "left_semi")
+    return rows.select(F.lit(f"unique:{model_name}.{col}").alias("check_name"), F.col("_surrogate_key").alias("row_key"),
+                       F.col(col).cast("string").alias("failed_value"))
+
+
+def _orphan_rows(model_name: str, df: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Rows whose hospital the master does not know, as failing rows."""
+    return C.orphans(df, "hospital_id", hospitals).select(
+        F.lit(f"relationship:{model_name}.hospital_id").alias("check_name"), F.col("_surrogate_key").alias("row_key"),
+        F.col("hospital_id").alias("failed_value"))
+
+
 def check_failure_rows(staged: dict[str, DataFrame], resolved: DataFrame) -> DataFrame:
     """Failing rows of every check: ``check_name, row_key, failed_value``."""
     frames = [C.failing_rows(df, checks, F.col("_surrogate_key")) for df, checks in row_checks(staged, resolved).values()]
-    for m, col in UNIQUE:
-        df = staged[m]
-        repeated = C.repeated_values(df, col).select(F.col("repeated_value").alias("__v"))
-        rows = df.join(repeated, df[col].cast("string") == repeated["__v"], "left_semi")
-        frames.append(rows.select(F.lit(f"unique:{m}.{col}").alias("check_name"), F.col("_surrogate_key").alias("row_key"),
-                                  F.col(col).cast("string").alias("failed_value")))
-    orphan = C.orphans(staged["hospital_quality_metrics"], "hospital_id", staged["hospitals"])
-    frames.append(orphan.select(F.lit("relationship:hospital_quality_metrics.hospital_id").alias("check_name"),
-                                F.col("_surrogate_key").alias("row_key"), F.col("hospital_id").alias("failed_value")))
+    frames += [_repeated_rows(m, staged[m], col) for m, col in UNIQUE]
+    frames.append(_orphan_rows("hospital_quality_metrics", staged["hospital_quality_metrics"], staged["hospitals"]))
     return _union(frames)
 
 
@@ -149,9 +162,12 @@ def all_check_names(staged: dict[str, DataFrame], resolved: DataFrame) -> list[s
 def store_failures(spark: SparkSession, staged, resolved, table: str, path: str) -> DataFrame:
     """Write failing rows to a table partitioned by check; each run replaces every check's
     partition (a check that now passes is emptied)."""
-    rows = check_failure_rows(staged, resolved)
+    return _store_rows(spark, check_failure_rows(staged, resolved), all_check_names(staged, resolved), table, path)
+
+
+def _store_rows(spark: SparkSession, rows: DataFrame, names: list[str], table: str, path: str) -> DataFrame:
     register_partitioned_table(rows.select("row_key", "failed_value", "check_name"), table, path, "check_name")
-    replace_partitions(rows, table, "check_name", all_check_names(staged, resolved))
+    replace_partitions(rows, table, "check_name", names)
     return spark.table(table).select("check_name", "row_key", "failed_value")
 
 
@@ -163,6 +179,88 @@ def store_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_failures(spark, staged, resolved, table, path)
 
 
+# Columns that every row about a vendor record must fill.
+RECORD_COLUMNS = ["_surrogate_key", "facility_id", "city", "state_code", "match_confidence", "resolution_status", "created_at",
+                  "measurement_period_start"]
+# Checks declared on the resolved feed and the published tables.
+PUBLISHED_NOT_NULL = {
+    "resolved_feed": [*RECORD_COLUMNS, "data_completeness_pct"],
+    "vendor_long_metrics": [*RECORD_COLUMNS, "metric_id", "metric_source", "metric_category", "metric_name"],
+    "grades_fact": [*RECORD_COLUMNS, "data_completeness_pct", "match_method", "safety_grade", "valid_from"],
+    "hospital_dimension": NOT_NULL["hospitals"],
+    "unified_quality_fact": [c for c in model.UNIFIED_FACT.names if c not in ("measurement_period_end", "data_quality_flag")],
+}
+MATCH_LABELS = {"match_method": model.MATCH_METHODS, "resolution_status": model.RESOLUTION_STATUSES}
+PUBLISHED_VALUES = {
+    "resolved_feed": MATCH_LABELS,
+    "vendor_long_metrics": MATCH_LABELS | {"metric_source": [model.VENDOR_SOURCE], "metric_category": [model.VENDOR_CATEGORY],
+                                           "metric_name": model.MEASURES},
+    "grades_fact": MATCH_LABELS,
+    "hospital_dimension": {},
+    "unified_quality_fact": {"metric_name": model.MEASURES},
+}
+PUBLISHED_UNIQUE = {
+    "resolved_feed": ["_surrogate_key"],
+    "vendor_long_metrics": ["_surrogate_key", "metric_id"],
+    "grades_fact": ["_surrogate_key"],
+    "hospital_dimension": ["_surrogate_key", "hospital_id"],
+    "unified_quality_fact": ["metric_id"],
+}
+LINKED_TABLES = ["resolved_feed", "vendor_long_metrics", "grades_fact"]  # their hospitals must be in the master
+
+
+def published_check_failures(tables: dict[str, DataFrame], hospitals: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Failing rows of every check on the published tables, and the names of all checks.
+
+    Row-by-row checks of a table share one pass.
+    """
+    frames, names = [], []
+    for name, df in tables.items():
+        checks = [C.not_null(c, name) for c in PUBLISHED_NOT_NULL[name]]
+        checks += [C.accepted_values(c, values, name) for c, values in PUBLISHED_VALUES[name].items()]
+        if name == "hospital_dimension":
+            checks.append(C.at_least("bed_count", 0, name))
+        frames.append(C.failing_rows(df, checks, F.col("_surrogate_key")))
+        names += [c.name for c in checks]
+        for col in PUBLISHED_UNIQUE[name]:
+            frames.append(_repeated_rows(name, df, col))
+            names.append(f"unique:{name}.{col}")
+        if name in LINKED_TABLES:
+            frames.append(_orphan_rows(name, df, hospitals))
+            names.append(f"relationship:{name}.hospital_id")
+    return _union(frames), names
+
+
+def model_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all checks on the resolved feed, long metrics, dimension and both facts: one row per check.
+
+    Each table is written once and read back, so names are scored once per table that needs them. The
+    failing rows are stored, and the report counts the stored rows. Failures warn and never stop a run.
+    """
+    feed, master = load_inputs(spark, data_dir)
+    folder = new_run_dir(spark, "checked_models")
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        write_table(df, f"{folder}/{name}")
+        return read_table(spark, f"{folder}/{name}")
+
+    resolved = written("resolved_feed", resolved_current_feed(spark, data_dir))
+    fact = written("grades_fact", first_seen_grades(feed, master, read_load_runs(spark, data_dir)))
+    own = staged_quality_metrics(read_quality_metrics(spark, data_dir))
+    tables = {
+        "resolved_feed": resolved,
+        "vendor_long_metrics": written("vendor_long_metrics", vendor_long_rows(resolved)),
+        "grades_fact": fact,
+        "hospital_dimension": written("hospital_dimension", hospital_dimension_df(master)),
+        "unified_quality_fact": written("unified_quality_fact", unified_fact_df(own, fact)),
+    }
+    rows, names = published_check_failures(tables, master)
+    stored = _store_rows(spark, rows, names, "model_check_failures_" + folder.rsplit("/", 1)[-1], f"{folder}/failures")
+    counts = stored.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
+    report = spark.createDataFrame([(n,) for n in names], "check_name string").join(counts, "check_name", "left")
+    return report.select("check_name", F.coalesce("failures", F.lit(0)).cast("long").alias("failures")).withColumn("status", C.status_of(F.col("failures")))
+
+
 def negative_bed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     hospitals = read_hospitals(spark, data_dir)
     return hospitals.where(F.col("bed_count") < 0).select("hospital_id", "cms_provider_id", "created_at", "updated_at", "bed_count")

@@ -8,15 +8,17 @@ task.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import month_start, period_start, quarter_start
+from ..functions import clock_time, month_start, period_start, quarter_start
 from ..operators.dedup import top_per_key
 from ..operators.metrics import define_metrics, mean_of, query_metrics, row_count, rows_where
 from ..sources import read_load_runs
 from . import model
-from .history import first_seen_from_log, first_seen_grades
+from .history import first_seen_from_log, first_seen_grades, grade_versions
 from .marts import grades_with_hospital_df, latest_hospital_rows, size_category, unified_quality_fact_df
 from .resolution import load_inputs
 
@@ -109,23 +111,65 @@ def first_seen_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("grade_month", "resolution_status", *[m.name for m in metrics])
 
 
-def rank_hospitals(spark: SparkSession, data_dir: str, min_completeness: float = model.COMPLETENESS_THRESHOLD) -> DataFrame:
-    """Rank matched, complete hospitals within each month by first-seen safety grade.
+def _may_rank(row: str, min_completeness: float) -> Column:
+    """Whether a version (a struct column) is linked, graded and complete enough to rank."""
+    return F.col(f"{row}.hospital_id").isNotNull() & F.col(f"{row}.safety_grade").isNotNull() & (F.col(f"{row}.data_completeness_pct") >= min_completeness)
+
 
-    ``grade_rank`` is 1 + the number of kept rows of the month with a higher grade (ties share a
-    rank). It is computed from counts per (month, grade), a small table, and joined back, so no
-    task ever sorts a whole month.
+def grade_ranks(rows: DataFrame, grade: str, rank: str) -> DataFrame:
+    """``grade_month``, ``grade`` and its ``rank``: 1 + the month's rows with a higher grade (ties share a rank).
+
+    The counts per month and grade are a small table, so no task ever sorts a whole month.
     """
+    per_grade = rows.where(F.col(grade).isNotNull()).groupBy("grade_month", grade).agg(F.count(F.lit(1)).alias("n"))
+    higher = F.sum("n").over(Window.partitionBy("grade_month").orderBy(F.col(grade).desc())
+                             .rowsBetween(Window.unboundedPreceding, -1))
+    return per_grade.withColumn(rank, (F.lit(1) + F.coalesce(higher, F.lit(0))).cast("int")).drop("n")
+
+
+def _one_per_hospital(rows: DataFrame) -> DataFrame:
+    """The record that stands for each hospital in a month: the first seen one."""
+    return top_per_key(rows, ["hospital_id", "grade_month"], [F.col("valid_from").asc(), F.col("_surrogate_key").asc()])
+
+
+def rank_hospitals(spark: SparkSession, data_dir: str, min_completeness: float = model.COMPLETENESS_THRESHOLD) -> DataFrame:
+    """Rank matched, complete hospitals within each month by first-seen safety grade."""
     fact = grades_fact_rows(spark, data_dir)
     eligible = fact.where(
         F.col("hospital_id").isNotNull() & F.col("safety_grade").isNotNull() & (F.col("data_completeness_pct") >= min_completeness)
     ).withColumn("grade_month", _grade_month())
-    kept = top_per_key(eligible, ["hospital_id", "grade_month"], [F.col("valid_from").asc(), F.col("_surrogate_key").asc()])
-    per_grade = kept.groupBy("grade_month", "safety_grade").agg(F.count(F.lit(1)).alias("n"))
-    higher = F.sum("n").over(Window.partitionBy("grade_month").orderBy(F.col("safety_grade").desc())
-                             .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = per_grade.withColumn("grade_rank", (F.lit(1) + F.coalesce(higher, F.lit(0))).cast("int")).drop("n")
-    return kept.join(ranks, ["grade_month", "safety_grade"]).select("grade_month", "hospital_id", "safety_grade", "grade_rank")
+    kept = _one_per_hospital(eligible)
+    return kept.join(grade_ranks(kept, "safety_grade", "grade_rank"), ["grade_month", "safety_grade"]).select(
+        "grade_month", "hospital_id", "safety_grade", "grade_rank")
+
+
+def published_ranking(history: DataFrame, published_at: datetime, min_completeness: float = model.COMPLETENESS_THRESHOLD) -> DataFrame:
+    """The ranking that the versions first seen by ``published_at`` gave, beside the grade and rank
+    that the latest version of each ranked record gives now (NULL if it could no longer be ranked
+    for that hospital)."""
+    version = F.struct("hospital_id", "safety_grade", "data_completeness_pct", "measurement_period_start", "valid_from")
+    records = history.groupBy("_surrogate_key").agg(
+        F.min_by(version, F.col("valid_from")).alias("first"), F.max_by(version, F.col("valid_from")).alias("latest"))
+    still = _may_rank("latest", min_completeness) & (F.col("latest.hospital_id") == F.col("first.hospital_id"))
+    ranked = records.where((F.col("first.valid_from") <= clock_time(published_at)) & _may_rank("first", min_completeness)).select(
+        "_surrogate_key", "first.hospital_id", "first.valid_from",
+        month_start(F.col("first.measurement_period_start")).alias("grade_month"),
+        F.col("first.safety_grade").alias("published_grade"),
+        F.when(still, F.col("latest.safety_grade")).alias("revised_grade"),
+    )
+    kept = _one_per_hospital(ranked)
+    return (
+        kept.join(grade_ranks(kept, "published_grade", "published_rank"), ["grade_month", "published_grade"])
+        .join(grade_ranks(kept, "revised_grade", "revised_rank"), ["grade_month", "revised_grade"], "left")
+        .select("grade_month", "hospital_id", "published_grade", "published_rank", "revised_grade", "revised_rank",
+                (F.col("published_rank") - F.col("revised_rank")).alias("rank_change"))
+    )
+
+
+def ranking_as_published(spark: SparkSession, data_dir: str, published_at: datetime = datetime(2025, 9, 1)) -> DataFrame:
+    """The hospital ranking as published at a past time, and how later corrections would move each hospital."""
+    feed, master = load_inputs(spark, data_dir)
+    return published_ranking(grade_versions(feed, master, read_load_runs(spark, data_dir)), published_at)
 
 
 def benchmark_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
