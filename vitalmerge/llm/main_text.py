@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 LEAST_PAGES = 4  # of a host, for a template
 LEAST_SHARE = 0.6  # of a host's pages, for a valid class
+HOST_PARTS = 32  # shares in which a host's pages meet its template, as one host may hold a third of all pages
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>", re.S)
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title", "select", "object"}
 CONTAINERS = {"html", "head", "body", "article", "main", "section", "div", "nav", "header", "footer", "aside", "form", "ul", "ol", "table", "dialog", "menu", "figure", "blockquote", "td"}
@@ -124,7 +125,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = [slot_text(source, set(template or ())) for source, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return pages.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(run, "page_id long, url string, text string")
+    # Both sides are shuffled by host and share, so Spark can also split a share that is still too large.
+    pages = pages.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)))
+    templates = templates.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long"))))
+    return pages.join(templates, ["host", "share"], "left").select("page_id", "url", "html", "template").mapInArrow(run, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
