@@ -3,7 +3,7 @@
 from .calendar import clock_time, month_start, period_start, quarter_start, seconds_between
 from .casting import is_decimal_text, lenient_double, strict_double, strip_blanks
 from .keys import NULL_TEXT, TIMESTAMP_TEXT, surrogate_key
-from .similarity import char_histogram, jaro_winkler, jaro_winkler_col, may_reach, min_length_ratio, similarity_score
+from .similarity import char_histogram, jaro_winkler, jaro_winkler_col, may_reach, min_length_ratio, most_possible_score, similarity_score
 
 __all__ = [
     "clock_time",
@@ -18,6 +18,7 @@ __all__ = [
     "lenient_double",
     "min_length_ratio",
     "month_start",
+    "most_possible_score",
     "period_start",
     "quarter_start",
     "similarity_score",

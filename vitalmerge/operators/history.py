@@ -53,15 +53,18 @@ def versions_from_observations(
     that time. A version opens at a key's first observation and whenever any ``compare`` column
     (default: every column but the time) differs from the previous observation, NULL equal to
     NULL. Output: the opening rows with ``version_at = valid_from = observed_at`` and
-    ``valid_to`` = the next version's ``valid_from``.
+    ``valid_to`` = the next version's ``valid_from``. A NULL key, or a key given twice at one time,
+    stops the job that reads the result.
     """
     compare = [c for c in (compare or observations.columns) if c not in (observed_at,)]
     w = Window.partitionBy(key).orderBy(F.col(observed_at))
     previous = [F.lag(c).over(w) for c in compare]
     opens = F.row_number().over(w) == 1
     changed = _any_differs([F.col(c) for c in compare], previous)
+    refused = F.col(key).isNull() | F.lag(observed_at).over(w).eqNullSafe(F.col(observed_at))
+    refusal = F.raise_error(F.concat(F.lit(f"NULL or repeated {key} at "), F.col(observed_at).cast("string"))).cast("boolean")
     versions = (
-        observations.withColumn("__opens", opens | changed)
+        observations.withColumn("__opens", F.when(refused, refusal).otherwise(opens | changed))
         .where("__opens")
         .drop("__opens")
         .withColumn(VERSION_AT, F.col(observed_at))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from ..functions import clock_time, month_start
 from ..operators.dedup import top_per_key
 from ..operators.history import VALID_FROM, VERSION_AT, first_seen, versions_from_observations, with_validity, as_of
-from ..sources import read_hospitals, read_load_runs, read_table, write_table, new_run_dir
+from ..sources import append_table, new_run_dir, read_hospitals, read_load_runs, read_table, write_table
+from ..sources.workspace import path_exists
 from . import model
 from .resolution import load_inputs, resolve, resolved_columns
 from .vendor_metrics import vendor_long_rows
@@ -90,6 +91,19 @@ def grades_fact_from_history(history: DataFrame) -> DataFrame:
     return first_seen(history, "_surrogate_key").select(*model.GRADES_FACT.names)
 
 
+def append_versions(spark: SparkSession, path: str, versions: DataFrame, key: str = "_surrogate_key") -> DataFrame:
+    """Append the versions later than the last stored one to the history table at ``path``, and read it.
+
+    A replayed run time appends nothing. ``valid_to`` is not stored but derived on read.
+    """
+    rows = versions.drop("valid_to")
+    if path_exists(spark, path):
+        last = read_table(spark, path).agg(F.max(VALID_FROM)).first()[0]
+        rows = rows.where(F.col(VALID_FROM) > clock_time(last)) if last else rows
+    append_table(rows, path)
+    return with_validity(read_table(spark, path), key)
+
+
 def _publish(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(spark, job)
     write_table(df, path)
@@ -101,9 +115,12 @@ def _grade_history_df(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_versions(feed, master, read_load_runs(spark, data_dir))
 
 
-def grade_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of resolved grades as the recurring load saw them, written append-only."""
-    return _publish(spark, _grade_history_df(spark, data_dir), "grade_history")
+def grade_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Type-2 history of resolved grades as the recurring load saw them.
+
+    Runs later than the last one stored at ``path`` are appended; without a path a new table is begun.
+    """
+    return append_versions(spark, path or new_run_dir(spark, "grade_history"), _grade_history_df(spark, data_dir))
 
 
 def grade_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,17 +129,20 @@ def grade_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, grade_versions_from_log(feed, master), "grade_history_backfill")
 
 
-def hospital_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of the hospital master at the recorded run times."""
+def hospital_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Type-2 history of the hospital master at the recorded run times, appended to the table at ``path``."""
     hospitals = staged_hospitals(read_hospitals(spark, data_dir))
-    return _publish(spark, hospital_versions(hospitals, read_load_runs(spark, data_dir)), "hospital_history")
+    versions = hospital_versions(hospitals, read_load_runs(spark, data_dir))
+    return append_versions(spark, path or new_run_dir(spark, "hospital_history"), versions)
 
 
-def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of the long vendor metrics, keyed by metric id: every grade version
-    yields seven metric versions with the same validity."""
-    versions = _grade_history_df(spark, data_dir)
-    return vendor_long_rows(versions, extra=HISTORY_COLUMNS)
+def metric_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Type-2 history of the long vendor metrics, keyed by metric id, appended to the table at ``path``.
+
+    Every grade version yields seven metric versions with the same validity.
+    """
+    versions = vendor_long_rows(_grade_history_df(spark, data_dir), extra=HISTORY_COLUMNS)
+    return append_versions(spark, path or new_run_dir(spark, "metric_history"), versions, "metric_id")
 
 
 def grades_fact_df(spark: SparkSession, data_dir: str) -> DataFrame:

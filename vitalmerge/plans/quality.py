@@ -171,11 +171,12 @@ def _store_rows(spark: SparkSession, rows: DataFrame, names: list[str], table: s
     return spark.table(table).select("check_name", "row_key", "failed_value")
 
 
-def store_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_check_failures(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Save the failing rows of every check in ``table``, replacing those of its last run; without a name, in a new table."""
     staged = staged_sources(spark, data_dir)
     resolved = resolved_current_feed(spark, data_dir)
     path = new_run_dir(spark, "check_failures")
-    table = "check_failures_" + path.rsplit("/", 1)[-1]
+    table = table or "check_failures_" + path.rsplit("/", 1)[-1]
     return store_failures(spark, staged, resolved, table, path)
 
 

@@ -129,31 +129,25 @@ def salted_block_join(left: DataFrame, right: DataFrame, extra_condition=None, p
     return l.join(r, cond, "inner").drop("__i", "__j", "__r_city", "__r_state", "__r_i", "__r_j")
 
 
-def score_name_pairs(left: DataFrame, right: DataFrame, threshold: int | None) -> DataFrame:
+def score_name_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
     """Score distinct name pairs within each (city, state) block.
 
     ``left`` and ``right`` have ``city_upper, state_upper, name_upper``. Returns ``city_upper,
-    state_upper, left_name, right_name, score`` for every pair in a shared block (only pairs
-    reaching ``threshold`` when it is given).
+    state_upper, left_name, right_name, score`` for every pair in a shared block that reaches
+    ``threshold``.
     """
-    l = left.select(*BLOCK, F.col("name_upper").alias("left_name")).distinct()
-    r = right.select(*BLOCK, F.col("name_upper").alias("right_name")).distinct()
-    condition = None
-    if threshold is not None:
-        l = l.withColumn("left_hist", char_histogram(F.col("left_name")))
-        r = r.withColumn("right_hist", char_histogram(F.col("right_name")))
-        # The shared-letter bound implies the length bound (shared <= shorter length), so one
-        # condition suffices.
-        condition = lambda: may_reach(threshold, F.col("left_name"), F.col("right_name"), F.col("left_hist"), F.col("right_hist"))
+    l = left.select(*BLOCK, F.col("name_upper").alias("left_name")).distinct().withColumn("left_hist", char_histogram(F.col("left_name")))
+    r = right.select(*BLOCK, F.col("name_upper").alias("right_name")).distinct().withColumn("right_hist", char_histogram(F.col("right_name")))
+    # The shared-letter bound implies the length bound (shared <= shorter length), so one
+    # condition suffices.
+    condition = lambda: may_reach(threshold, F.col("left_name"), F.col("right_name"), F.col("left_hist"), F.col("right_hist"))
     pairs = salted_block_join(l, r, condition).select(*BLOCK, "left_name", "right_name")
     scored = (
         pairs.withColumn("similarity", jaro_winkler_col(F.col("left_name"), F.col("right_name")))
         .withColumn("score", similarity_score(F.col("similarity")))
         .drop("similarity")
     )
-    if threshold is not None:
-        scored = scored.where(F.col("score") >= threshold)
-    return scored
+    return scored.where(F.col("score") >= threshold)
 
 
 def master_names(master: DataFrame, keep_empty: bool = False) -> DataFrame:
