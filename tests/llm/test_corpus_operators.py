@@ -84,6 +84,15 @@ def test_edited_benchmark_items_are_found(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found} == {(100, 7), (101, 7)}
 
 
+@pytest.mark.parametrize("every", [4, 5, 6])
+def test_evenly_edited_benchmark_items_are_found(spark, docs, every):
+    item = prose(38)
+    edited = [f"new{k}" if k % every == every - 1 else w for k, w in enumerate(item.split())]
+    held = spark.createDataFrame([(100, prose(300) + " " + " ".join(edited) + " " + prose(50), "s", 1)], DOCS)
+    found = decontamination.benchmark_leaks(docs.union(held), spark.createDataFrame([(7, item), (8, prose(40))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(100, 7)}
+
+
 def test_strict_patterns_match_a_plain_scan():
     text = "a.b+c@x.org, @no, q@host x@y.z.com@w.io 10.0.0.1 300.1.1.1 1.2.3.4.5, 4111 1111 1111 1111 +1 (555) 010-9999 +12"
     spans = {(k, text[a:b]) for a, k, b in personal_data.strict_spans(text)}

@@ -1,16 +1,13 @@
-"""Documents that hold benchmark items, also edited ones: rare n-gram seeds, then Smith-Waterman alignment.
+"""Documents that hold benchmark items, also edited ones: n-gram seeds, then Smith-Waterman alignment.
 
-Each test item is known by its word trigrams. A first pass over the corpus counts in how many
-documents each occurs, and the rarer half of an item's trigrams become its seeds (a share, not a
-cut-off: an item that leaked into very many documents keeps its seeds). Where a document meets two
-seeds of an item near one diagonal, the passage around them is aligned with the item word by word.
-Words are compared without case and ASCII punctuation.
+Each test item is known by all its word trigrams, as an edit may leave any of them intact. Where a
+document holds one, the passage around it is aligned with the item word by word, unless the two share
+too few words to reach the score. Words are compared without case and ASCII punctuation.
 """
 
 from __future__ import annotations
 
 import string
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,42 +49,42 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 class SeedIndex:
     """Trigrams of test items: their hashes, sorted, with the places where they occur."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], keep: np.ndarray | None = None, size: int = SEED_WORDS):
+    def __init__(self, items: list[tuple[int, np.ndarray]], size: int = SEED_WORDS):
         self.items, self.size = items, size
-        rows = [(h, k, at) for k, (_, words) in enumerate(items) for at, h in enumerate(ngram_hashes(words, min(size, max(1, len(words)))).tolist()) if len(words) >= size]
-        if keep is not None:
-            wanted = set(keep.tolist())
-            rows = [r for r in rows if (r[0] ^ r[1]) in wanted]
-        self.places = defaultdict(list)
-        for h, k, at in rows:
-            self.places[h].append((k, at))
-        self.hashes = np.array(sorted(self.places), np.uint64)
-
-    def found(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of seeds in a document, and the seeds."""
+        grams = [ngram_hashes(words, size) for _, words in items]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *grams])
+        order = np.argsort(hashes, kind="stable")
+        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
+        self.at = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])[order]
+        self.hashes, self.first, self.times = np.unique(hashes[order], return_index=True, return_counts=True)
+        self.lengths = np.array([len(words) for _, words in items], np.int64)
+
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, start, end) of each passage that may hold a copy: an item's length more on both sides of a seed's diagonal."""
         grams = ngram_hashes(words, self.size)
         if not len(grams) or not len(self.hashes):
-            return np.zeros(0, np.int64), grams[:0]
-        at = np.minimum(np.searchsorted(self.hashes, grams), len(self.hashes) - 1)
-        where = np.flatnonzero(self.hashes[at] == grams)
-        return where, grams[where]
+            return
+        seed = np.minimum(np.searchsorted(self.hashes, grams), len(self.hashes) - 1)
+        where = np.flatnonzero(self.hashes[seed] == grams)
+        times = self.times[seed[where]]
+        place = np.repeat(self.first[seed[where]] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        item = self.item[place]
+        size = self.lengths[item]
+        width = np.maximum(8, size // 2)
+        band = (np.repeat(where, times) - self.at[place]) // width
+        for k, low in sorted(set(zip(item.tolist(), (band * width).tolist()))):
+            size = int(self.lengths[k])
+            yield k, max(0, low - size), low + max(8, size // 2) + 2 * size
 
     def matches(self, words: np.ndarray, least: float) -> Iterator[tuple[int, float, int, int]]:
-        """Best alignment with each item that two seeds point to."""
-        near = defaultdict(set)
-        for at, gram in zip(*(x.tolist() for x in self.found(words))):
-            for k, inside in self.places[gram]:
-                width = max(8, len(self.items[k][1]) // 2)
-                near[k, (at - inside) // width].add(at)
-                near[k, (at - inside) // width + 1].add(at)
+        """Best alignment with each item of which a seed is found."""
         best: dict[int, tuple] = {}
-        for (k, diagonal), hits in near.items():
+        for k, start, stop in self.candidates(words):
             item_id, item = self.items[k]
-            if len(hits) < min(2, len(item) - self.size + 1):
+            passage = words[start:stop]
+            # Only words that both hold can add to the score.
+            if np.count_nonzero(np.isin(item, passage)) < least * len(item):
                 continue
-            width = max(8, len(item) // 2)
-            start = max(0, (diagonal - 2) * width)
-            passage = words[start : max(0, (diagonal + 1) * width + len(item) + width)]
             score, end = align(item, passage)
             share = score / (MATCH * len(item))
             if share >= least and share > best.get(k, (0, 0.0))[1]:
@@ -95,18 +92,6 @@ class SeedIndex:
         yield from best.values()
 
 
-def _frequencies(index: SeedIndex):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(index.hashes), np.int64)
-        for batch in batches:
-            for text in batch.column(1):
-                total[np.searchsorted(index.hashes, np.unique(index.found(plain_words(text.as_py()))[1]))] += 1
-        met = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(index.hashes[met].view(np.int64)), pa.array(total[met])], ["seed", "docs"])
-
-    return run
-
-
 def _search(index: SeedIndex, least: float):
     names = [x.split()[0] for x in HITS.split(", ")]
 
@@ -131,15 +116,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_SCOR
     passes = -(-items.count() // ITEMS_PER_PASS)
     for k in range(passes):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k) if passes > 1 else items
-        texts = [(r.item_id, plain_words(r.text)) for r in block.collect()]
-        index = SeedIndex(texts)
-        counts = docs.mapInArrow(_frequencies(index), "seed long, docs long").groupBy("seed").agg(F.sum("docs"))
-        frequency = {r[0] & (1 << 64) - 1: r[1] for r in counts.collect()}
-        rare = []
-        for n, (_, words) in enumerate(texts):
-            grams = sorted(set(ngram_hashes(words, SEED_WORDS).tolist()), key=lambda g: (frequency.get(g, 0), g))
-            rare += [g ^ n for g in grams[: max(4, -(-len(grams) // 2))]]
-        found = found.union(docs.mapInArrow(_search(SeedIndex(texts, np.array(rare, np.uint64)), least), HITS))
+        index = SeedIndex([(r.item_id, plain_words(r.text)) for r in block.collect()])
+        found = found.union(docs.mapInArrow(_search(index, least), HITS))
     return found.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "start_word", "end_word")).alias("best")).select("doc_id", "item_id", "best.*")
 
 
