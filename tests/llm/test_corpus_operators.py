@@ -100,6 +100,12 @@ def test_strict_patterns_match_a_plain_scan():
     assert spans == mail | {(1, "10.0.0.1"), (1, "1.2.3.4"), (2, "4111 1111 1111 1111"), (3, "+1 (555) 010-9999")}
 
 
+def test_long_credentials_are_covered_to_their_end():
+    token = "".join(RANDOM.choices("abcXYZ0189_-", k=600))  # made up for the test
+    text = f"api_token = {token} and more"
+    assert [text[a:b] for a, k, b in personal_data.loose_spans(text) if k == 4] == [token]
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rows = [(k, prose(60) + (" zzinsult zzinsult " if k % 3 == 0 else " ") + prose(20), "s", 1) for k in range(240)] + [(900, None, "s", 1)]
     docs = spark.createDataFrame(rows, DOCS)
