@@ -106,6 +106,17 @@ def test_long_credentials_are_covered_to_their_end():
     assert [text[a:b] for a, k, b in personal_data.loose_spans(text) if k == 4] == [token]
 
 
+def test_rare_kinds_are_learnt_beside_frequent_ones(spark):
+    # Made-up addresses and credentials.
+    secret = lambda: "".join(RANDOM.choices("abcdefXYZ0123456789", k=RANDOM.randint(16, 30)))
+    rows = [(k, " ".join(f"{prose(1)}{j}@{prose(1)}.org colour = {prose(1)}shade" for j in range(12)), "s", 1) for k in range(250)]
+    rows += [(300 + k, f"{prose(5)} api_token = {secret()} {prose(5)}", "s", 1) for k in range(24)]
+    model, limits = personal_data.train(spark.createDataFrame(rows, DOCS), 40)
+    token = secret()
+    assert [s["kind"] for s in personal_data.spans_of(f"my api_token = {token} here", model, limits)] == ["secret"]
+    assert personal_data.spans_of("a colour = darkshade here", model, limits) == []
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rows = [(k, prose(60) + (" zzinsult zzinsult " if k % 3 == 0 else " ") + prose(20), "s", 1) for k in range(240)] + [(900, None, "s", 1)]
     docs = spark.createDataFrame(rows, DOCS)
