@@ -125,6 +125,13 @@ def test_toxicity_separates_held_out_texts(spark):
     assert all((scores[k] >= 0.7) == (k % 3 == 0) for k in range(120, 240)) and scores[900] < 0.7
 
 
+def test_toxic_words_of_a_rare_language_are_learnt(spark):
+    rows = [(k, prose(12) + (" qqrude" if k % 300 == 0 else " zzinsult" if k % 5 == 0 else ""), "s", 1) for k in range(3600)]
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(3000)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(rows, DOCS), labels).collect()}
+    assert all((scores[k] >= 0.7) == (k % 5 == 0) for k in range(3000, 3600))
+
+
 def test_licence_rules_need_their_order(spark):
     grant, condition = list(licences.SENTENCES)[2:4]
     rows = [(1, f"Intro. {grant}. Other words. {condition}.", "s", 1), (2, f"{condition}.\n{grant}.", "s", 1), (3, None, "s", 1), (4, "Released under the MIT License.", "s", 1)]

@@ -1,6 +1,7 @@
 """Toxicity of documents by weak supervision.
 
-Lexicon voters are word beginnings that labelled toxic texts use far more often than others; pattern
+Lexicon voters are word beginnings that labelled toxic texts use far more often than others, chosen so
+that they speak for the toxic texts of rare languages too; pattern
 voters look at shouting and at lexicon hits as a whole. A generative label model estimates by
 expectation-maximisation how often each voter speaks on toxic and on clean texts, and shares the
 weight of voters that speak together. Its posterior labels, not the given ones, train a linear
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from .words import GOLDEN
 
 TRAINING_ROWS = 20_000  # labelled documents, most that the model learns from
-LEXICON = 400  # word beginnings, most
+LEAST_TEXTS = 3  # toxic ones that a word beginning must occur in
+FALSE_SHARE = 0.1  # of the word beginnings found telling, most that chance may explain
+VOTERS = 3  # that speak for a toxic text before it counts for no more
 THRESHOLD = 0.7
 LENGTHS = (4, 5, 6, 8)  # bytes of a beginning; 8 also stands for whole shorter words
 LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
@@ -60,17 +63,46 @@ def _count_keys(known: np.ndarray | None = None):
     return run
 
 
-def shortest_beginnings(toxic: dict[int, int], clean: dict[int, int], rows: int) -> list[int]:
-    """Beginnings that speak for toxicity, each the shortest of its kind, the most frequent first.
+def chance(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """Upper bound of the chance that a word says nothing, yet so many of its texts are toxic; ``share`` of all texts are."""
+    part = toxic / np.maximum(toxic + clean, 1)
+    surprise = toxic * np.log(np.maximum(part, 1e-9) / share) + clean * np.log(np.maximum(1 - part, 1e-9) / max(1 - share, 1e-9))
+    return np.where(part > share, np.exp(-surprise), 1.0)
 
-    One must occur in at least 2 % of the toxic texts, and nine times as often there as in others.
+
+def telling_beginnings(toxic: dict[int, int], clean: dict[int, int], share: float) -> tuple[list[int], float]:
+    """Beginnings that speak for toxicity, each the shortest of its kind, and the chance that they stay below.
+
+    One must occur nine times as often in toxic texts as in others, and more often than chance
+    explains. How many toxic texts there are in all doesn't matter, so a rare language has its words.
+    """
+    words = list(toxic)
+    odds = chance(np.array([toxic[w] for w in words], float), np.array([clean.get(w, 0) for w in words], float), share)
+    ranked = np.sort(odds)
+    good = np.flatnonzero(ranked <= FALSE_SHARE * np.arange(1, len(words) + 1) / max(1, len(words)))
+    limit = float(ranked[good[-1]]) if len(good) else 0.0
+    telling = {w for w, odd in zip(words, odds) if odd <= limit and clean.get(w, 0) <= toxic[w] / 9}
+    return sorted({next(c for c in (w & (1 << 8 * n) - 1 for n in LENGTHS) if c in telling) for w in telling}), limit
+
+
+def covering(bits: np.ndarray, clean: np.ndarray, share: float, limit: float) -> list[int]:
+    """Places of the beginnings to keep, the one that speaks for most toxic texts first.
+
+    ``bits`` has a packed row for each toxic text. A text counts until it has enough voters, so the
+    many words that copies of one text share don't crowd the lexicon.
     """
-    least, chosen = max(3, rows // 50), set()
-    telling = {w for w, n in toxic.items() if n >= least and clean.get(w, 0) <= n / 9}
-    for word in telling:
-        cuts = (word & (1 << 8 * n) - 1 for n in LENGTHS)
-        chosen.add(next(c for c in cuts if c in telling))
-    return sorted(chosen, key=lambda w: (-toxic[w], w))[:LEXICON]
+    held = lambda rows: sum((np.unpackbits(row)[: len(clean)].astype(np.int64) for row in rows), np.zeros(len(clean), np.int64))
+    gain, need, chosen = held(bits), np.full(len(bits), VOTERS), []
+    while True:
+        good = (gain >= LEAST_TEXTS) & (clean <= gain / 9) & (chance(gain, clean, share) <= limit)
+        good[chosen] = False
+        if not good.any():
+            return chosen
+        best = int(np.where(good, gain, -1).argmax())
+        chosen.append(best)
+        speaks = (bits[:, best >> 3] >> (7 - (best & 7)) & 1).astype(bool)
+        gain = gain - held(bits[speaks & (need == 1)])
+        need[speaks] -= 1
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
@@ -109,8 +141,8 @@ class ToxicityModel:
         for _ in range(rounds):
             speak = (y @ votes + 0.5) / (y.sum() + 1), ((1 - y) @ votes + 0.5) / ((1 - y).sum() + 1)
             prior = np.clip(y.mean(), 1e-3, 1 - 1e-3)
-            yes, no = np.log(speak[0] / speak[1]), np.log((1 - speak[0]) / (1 - speak[1]))
-            score = np.log(prior / (1 - prior)) + votes @ (share * (yes - no)) + (share * no).sum()
+            # A silent voter abstains: that a text lacks the words of other languages doesn't make it clean.
+            score = np.log(prior / (1 - prior)) + votes @ (share * np.log(speak[0] / speak[1]))
             y = 0.5 * given + 0.5 / (1 + np.exp(-np.clip(score, -30, 30)))
         return y
 
@@ -138,21 +170,29 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Toxi
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     count = lambda part, known=None: part.select("text").mapInArrow(_count_keys(known), "word long, docs long").groupBy("word").agg(F.sum("docs").alias("docs"))
     unsigned = lambda counts: {r.word & (1 << 64) - 1: r.docs for r in counts.collect()}
-    toxic = unsigned(count(rows.where("toxic = 1")).where("docs >= 3"))
+    toxic = unsigned(count(rows.where("toxic = 1")).where(F.col("docs") >= LEAST_TEXTS))
     clean = unsigned(count(rows.where("toxic <> 1"), np.array(sorted(toxic), np.uint64))) if toxic else {}
-    telling = shortest_beginnings(toxic, clean, chosen.where("toxic = 1").count())
+    share = chosen.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
+    telling, limit = telling_beginnings(toxic, clean, share) if toxic else ([], 0.0)
+    if telling:
+        bits = _cast(ToxicityModel(np.array(telling, np.uint64)), rows.where("toxic = 1"))[1]
+        telling = [telling[k] for k in covering(bits, np.array([clean.get(w, 0) for w in telling]), share, limit)]
     model = ToxicityModel(np.array(telling, np.uint64))
+    given, bits = _cast(model, rows)
+    if not len(given):
+        return model
+    return model.fit(np.unpackbits(bits, axis=1)[:, : len(model.weights)].astype(np.float32), given)
+
+
+def _cast(model: ToxicityModel, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Labels of the texts, and their votes as packed rows."""
 
-    def cast_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([np.packbits(model.votes(t.as_py()) > 0).tobytes() for t in batch.column(0)], pa.binary())], ["toxic", "votes"])
 
-    cast = rows.mapInArrow(cast_votes, "toxic double, votes binary").collect()
-    if not cast:
-        return model
-    bits = np.frombuffer(b"".join(bytes(r.votes) for r in cast), np.uint8).reshape(len(cast), -1)
-    votes = np.unpackbits(bits, axis=1)[:, : len(model.weights)].astype(np.float32)
-    return model.fit(votes, np.array([r.toxic for r in cast]))
+    cast = rows.mapInArrow(run, "toxic double, votes binary").collect()
+    return np.array([r.toxic for r in cast]), np.frombuffer(b"".join(bytes(r.votes) for r in cast), np.uint8).reshape(len(cast), -(-len(model.weights) // 8))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
