@@ -44,6 +44,19 @@ def test_near_duplicate_classes_equal_all_pairs(docs):
         assert found[k] == (len(own), min([k, *linked]))
 
 
+def test_documents_without_an_id_stay(spark, docs, tmp_path):
+    item = prose(30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    text = prose(50)
+    unnamed = docs.union(spark.createDataFrame([(None, text, "s", 1), (None, item, "s", 1)], DOCS))
+    found = [tuple(r) for r in jaccard_join.duplicate_classes(unnamed).where("doc_id is null").collect()]
+    assert sorted(r[1] for r in found) == [26, 46] and all(r[2] is None for r in found)
+    kept = jaccard_join.keep_one_of_each_class(spark, unnamed, "")
+    assert {r.text for r in kept.where("doc_id is null").collect()} == {text, item}
+    clean = decontamination.drop_leaks(spark, unnamed, str(tmp_path))
+    assert [r.text for r in clean.where("doc_id is null").collect()] == [text] and clean.count() == docs.count() + 1
+
+
 def test_packing_is_a_round_trip(docs):
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
     from tokenizers import Tokenizer

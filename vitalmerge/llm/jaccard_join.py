@@ -151,10 +151,12 @@ def duplicate_classes(docs: DataFrame, percent: int = PERCENT, size: int = SHING
 
     ``component_id`` is the smallest doc_id that links reach. Null and blank texts have no shingles
     and link with nothing; an empty table gives an empty result; other columns are ignored. ``doc_id`` names a
-    document and should not repeat.
+    document and should not repeat. Documents without one are counted but link with nothing, and their
+    ``component_id`` is null.
     """
     shared_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    unnamed, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
     buckets = bucket_count(docs)
     sets = (
         docs.mapInArrow(_deal(buckets, size), EXCHANGE_SCHEMA)
@@ -185,7 +187,17 @@ def duplicate_classes(docs: DataFrame, percent: int = PERCENT, size: int = SHING
     ends = links.union(links.select("right", "right"))
     labels = component_labels(ends).select(F.col("left").alias("keeper"), F.col("label"))
     classes = able.select("doc_id", "key").join(copies, "key").join(labels, "keeper", "left").select("doc_id", F.coalesce("label", "keeper").alias("component_id"))
-    return sets.select("doc_id", F.col("n").alias("n_shingles")).join(classes, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = sets.select("doc_id", F.col("n").alias("n_shingles")).join(classes, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return named.union(unnamed.mapInArrow(_count_shingles(size), "doc_id long, n_shingles long, component_id long"))
+
+
+def _count_shingles(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.array([len(shingle_set(x.as_py(), size)) for x in batch.column(1)], pa.int64())
+            yield as_batch(("doc_id", "n_shingles", "component_id"), (batch.column(0), counts, batch.column(0)))
+
+    return run
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -194,6 +206,6 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pipeline stage: the document with the smallest id of each near-duplicate class stays."""
+    """Pipeline stage: the document with the smallest id of each near-duplicate class stays, and all without an id."""
     keepers = duplicate_classes(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(keepers, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(keepers, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
