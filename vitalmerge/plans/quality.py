@@ -118,8 +118,11 @@ def orphan_hospital_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per data check with its failing-row count and a warn or pass status."""
-    staged = staged_sources(spark, data_dir)
-    resolved = resolved_current_feed(spark, data_dir)
+    return source_check_report(staged_sources(spark, data_dir), resolved_current_feed(spark, data_dir))
+
+
+def source_check_report(staged: dict[str, DataFrame], resolved: DataFrame) -> DataFrame:
+    """The check report of given staged sources and their resolved feed."""
     frames = [C.count_failures(df, checks).select("check_name", "failures") for df, checks in row_checks(staged, resolved).values()]
     for m, col in UNIQUE:
         repeated = C.repeated_values(staged[m], col).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("long").alias("failures"))
@@ -255,8 +258,13 @@ def model_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "hospital_dimension": written("hospital_dimension", hospital_dimension_df(master)),
         "unified_quality_fact": written("unified_quality_fact", unified_fact_df(own, fact)),
     }
+    return published_check_report(spark, tables, master, "model_check_failures_" + folder.rsplit("/", 1)[-1], f"{folder}/failures")
+
+
+def published_check_report(spark: SparkSession, tables: dict[str, DataFrame], master: DataFrame, table: str, path: str) -> DataFrame:
+    """Run all checks of the published ``tables``, replace their failing rows in ``table``, and count those."""
     rows, names = published_check_failures(tables, master)
-    stored = _store_rows(spark, rows, names, "model_check_failures_" + folder.rsplit("/", 1)[-1], f"{folder}/failures")
+    stored = _store_rows(spark, rows, names, table, path)
     counts = stored.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
     report = spark.createDataFrame([(n,) for n in names], "check_name string").join(counts, "check_name", "left")
     return report.select("check_name", F.coalesce("failures", F.lit(0)).cast("long").alias("failures")).withColumn("status", C.status_of(F.col("failures")))

@@ -175,7 +175,7 @@ SELECT date_trunc('month', measurement_period_start)::DATE AS grade_month, resol
        avg(infection_score) AS average_infection_score, count(*) FILTER (WHERE data_completeness_pct >= 90) AS high_data_quality_hospitals
 FROM first_seen GROUP BY ALL"""
 
-MONTHLY_LOAD_SQL = "WITH " + ",".join([STAGED_FEED, FUZZY_LINKS, """
+MONTHLY_LOAD_CTES = "WITH " + ",".join([STAGED_FEED, FUZZY_LINKS, """
 runs AS (SELECT DISTINCT run_at, date_trunc('month', run_at)::DATE AS m FROM load_runs WHERE run_at IS NOT NULL),
 cutoffs AS (
   SELECT batch_month, max(run_at) AS cutoff FROM (
@@ -186,7 +186,8 @@ month_rows AS (
   SELECT d.*, c.batch_month FROM stg_feed d JOIN cutoffs c ON date_trunc('month', d.created_at)::DATE = c.batch_month
   WHERE d.created_at >= TIMESTAMP '2025-01-01' AND d.created_at <= c.cutoff
   QUALIFY row_number() OVER (PARTITION BY c.batch_month, facility_id, cms_provider_id, measurement_period_start ORDER BY d.created_at DESC,""" + TIE.replace("facility_name", "d.facility_name") + """) = 1
-)""", resolve_sql("month_rows", "resolved", "r.batch_month")]) + f"\nSELECT {RESOLVED_COLS}, batch_month FROM resolved"
+)""", resolve_sql("month_rows", "resolved", "r.batch_month")])
+MONTHLY_LOAD_SQL = MONTHLY_LOAD_CTES + f"\nSELECT {RESOLVED_COLS}, batch_month FROM resolved"
 
 FEED_AS_OF_SQL = """
 SELECT * FROM hospital_safety_grades WHERE loaded_at IS NOT NULL AND loaded_at <= TIMESTAMP '2025-09-01'
@@ -408,6 +409,14 @@ SEVEN_MEASURES = """count(*) AS hospitals_reported, avg(infection_score) AS avg_
        avg(hospital_acquired_infection_rate) AS avg_hai_rate, avg(fall_injury_rate) AS avg_fall_injury_rate,
        avg(data_completeness_pct) AS avg_data_completeness_pct"""
 
+TOTALLED_MEASURES = ("infection_score", "surgical_problems_score", "medication_safety_score", "hospital_acquired_infection_rate", "fall_injury_rate",
+                     "data_completeness_pct")
+SAFETY_METRIC_TOTALS_SQL = GRADE_HISTORY_CTES + f"""
+SELECT date_trunc('month', measurement_period_start)::DATE AS grade_month, state_code, city, safety_grade, resolution_status, match_confidence,
+       count(*) AS records, count(*) FILTER (WHERE data_completeness_pct >= 90) AS high_quality_records,
+       {", ".join(f"coalesce(sum({m}), 0) AS {m}_sum, count({m}) AS {m}_count" for m in TOTALLED_MEASURES)}
+FROM grades_fact GROUP BY 1, 2, 3, 4, 5, 6"""
+
 SAFETY_MEASURES_BY_HOSPITAL_SQL = GRADE_HISTORY_CTES + f"\nSELECT hospital_id, {SEVEN_MEASURES} FROM grades_fact GROUP BY 1"
 SAFETY_MEASURES_BY_FACILITY_SQL = GRADE_HISTORY_CTES + f"\nSELECT facility_id, {SEVEN_MEASURES} FROM grades_fact GROUP BY 1"
 
@@ -549,6 +558,7 @@ FROM (SELECT *, unnest({MEASURE_NAMES}) AS metric_name, unnest({MEASURE_VALUES})
 
 
 VENDOR_LONG_METRICS_SQL = RESOLVED_CURRENT + _long_rows("resolved")
+LONG_METRICS_BY_MONTH_SQL = MONTHLY_LOAD_CTES + _long_rows("resolved", "batch_month")
 METRIC_HISTORY_SQL = GRADE_HISTORY_CTES + _long_rows("versions", "version_at, valid_from, valid_to")
 
 UNIFIED_FACT_CTES = GRADE_HISTORY_CTES + f""",
@@ -609,7 +619,8 @@ month_rows AS (
   WHERE created_at >= TIMESTAMP '2025-01-01' AND created_at < TIMESTAMP '2026-01-01'
   QUALIFY row_number() OVER (PARTITION BY date_trunc('month', created_at), facility_id, cms_provider_id, measurement_period_start
                              ORDER BY created_at DESC, """ + TIE + """) = 1
-)""", resolve_sql("month_rows", "resolved", "r.batch_month")]) + f"\nSELECT {RESOLVED_COLS}, batch_month FROM resolved"
+)""", resolve_sql("month_rows", "resolved", "r.batch_month")])
+MONTHLY_LOAD_SQL = MONTHLY_LOAD_CTES + f"\nSELECT {RESOLVED_COLS}, batch_month FROM resolved"
 
 QUALITY_REPORT_SQL = "WITH " + ",".join([STAGED_FEED, CURRENT_FEED, FUZZY_LINKS, resolve_sql("current_feed", "resolved"), STAGED_HOSPITALS, f"""
 stg_metrics AS (

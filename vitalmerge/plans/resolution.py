@@ -168,16 +168,19 @@ def master_names(master: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
-def fuzzy_candidates(feed_without_ccn: DataFrame, master: DataFrame, threshold: int = model.FUZZY_THRESHOLD) -> DataFrame:
+def fuzzy_candidates(feed_without_ccn: DataFrame, master: DataFrame, threshold: int = model.FUZZY_THRESHOLD,
+                     scored: DataFrame | None = None) -> DataFrame:
     """Every (feed signature, hospital) pair scoring at least ``threshold``.
 
+    ``scored`` holds name pairs scored before (see :mod:`~vitalmerge.plans.name_scores`); without it all are scored.
+
     Columns: ``city_upper, state_upper, name_upper`` (feed), ``hospital_id``, ``hospital_name``
     (the master's name as entered; the highest-scoring, then lowest, when a hospital's extracts
     differ), ``score``.
     """
-    feed_sigs = name_signatures(feed_without_ccn, "facility_name")
     names = master_names(master)
-    scored = score_name_pairs(feed_sigs, names, threshold)
+    if scored is None:
+        scored = score_name_pairs(name_signatures(feed_without_ccn, "facility_name"), names, threshold)
     joined = scored.join(
         names.withColumnRenamed("name_upper", "right_name"), BLOCK + ["right_name"], "inner"
     )
@@ -197,17 +200,8 @@ def fuzzy_links(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _labels(hospital: Column, rule: tuple) -> list[Column]:
-    confidence, method, status = rule
-    return [
-        hospital.alias("hospital_id"),
-        F.lit(confidence).cast("double").alias("match_confidence"),
-        F.lit(method).cast("string").alias("match_method"),
-        F.lit(status).alias("resolution_status"),
-    ]
-
-
-def _labelled(df: DataFrame, hospital_col: str) -> DataFrame:
+def with_match_labels(df: DataFrame, hospital_col: str) -> DataFrame:
+    """Add the hospital and the labels of its match; ``__kind`` names the rule that was tried."""
     h = F.col(hospital_col)
     conf_s, meth_s, stat_s = model.STRICT
     conf_f, meth_f, stat_f = model.FUZZY
@@ -221,8 +215,8 @@ def _labelled(df: DataFrame, hospital_col: str) -> DataFrame:
     })
 
 
-def resolve(feed: DataFrame, master: DataFrame, threshold: int = model.FUZZY_THRESHOLD) -> DataFrame:
-    """Resolve every row of a staged feed against the staged master.
+def resolve(feed: DataFrame, master: DataFrame, threshold: int = model.FUZZY_THRESHOLD, scored: DataFrame | None = None) -> DataFrame:
+    """Resolve every row of a staged feed against the staged master, with name pairs ``scored`` before if given.
 
     Keeps all input columns and adds ``hospital_id, match_confidence, match_method,
     resolution_status``; exactly one output row per input row.
@@ -236,7 +230,7 @@ def resolve(feed: DataFrame, master: DataFrame, threshold: int = model.FUZZY_THR
         .withColumnRenamed("strict_hospital_id", "__hospital")
     )
     without_ccn = feed.where(F.col("cms_provider_id").isNull())
-    fuzzy_best = fuzzy_links(fuzzy_candidates(without_ccn, master, threshold))
+    fuzzy_best = fuzzy_links(fuzzy_candidates(without_ccn, master, threshold, scored))
     fuzzy = (
         without_ccn.withColumns({"city_upper": _upper("city"), "state_upper": _upper("state_code"), "name_upper": _upper("facility_name")})
         .join(fuzzy_best, BLOCK + ["name_upper"], "left")
@@ -245,7 +239,7 @@ def resolve(feed: DataFrame, master: DataFrame, threshold: int = model.FUZZY_THR
     )
     both = strict.select(*cols, "__hospital", "__kind").unionByName(fuzzy.select(*cols, "__hospital", "__kind"))
     added = ["hospital_id", "match_confidence", "match_method", "resolution_status"]
-    return _labelled(both, "__hospital").select(*cols, *added)
+    return with_match_labels(both, "__hospital").select(*cols, *added)
 
 
 def resolved_columns(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
