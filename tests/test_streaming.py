@@ -5,13 +5,16 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from vitalmerge.functions import month_start
 from vitalmerge.plans.feed_profile import current_first_party_metrics
 from vitalmerge.plans.history import grade_versions_from_log
+from vitalmerge.plans.matching import resolved_current_feed
 from vitalmerge.plans.resolution import load_inputs
-from vitalmerge.streaming import stream_feed_ingest, stream_quality_metrics_ingest, stream_status_counts
+from vitalmerge.streaming import stream_feed_and_master, stream_feed_ingest, stream_quality_metrics_ingest, stream_status_counts
+from vitalmerge.streaming.feed_and_master import current_resolved_feed, store_deliveries, store_hospitals
 from vitalmerge.streaming.feed_ingest import ingest_feed_batch
 from vitalmerge.sources import read_hospitals, read_safety_grades
 from vitalmerge.plans.staging import staged_hospitals
@@ -89,3 +92,30 @@ def test_retried_metric_batch_replaces_only_itself(spark, odd_dir):
     handle(rows.where("created_at < '2025-06-01'"), 1)
     expected = current_first_party_metrics(spark, odd_dir)
     assert same(current_metrics(spark, path), expected.select(current_metrics(spark, path).columns))
+
+
+def test_hospitals_that_arrive_later_link_stored_records(spark, odd_dir, tmp_path):
+    landing, work = f"{tmp_path}/landing", f"{tmp_path}/work"
+    run = lambda: stream_feed_and_master(spark, landing, work, max_files_per_trigger=1)
+    links = ["_surrogate_key", "hospital_id", "match_method", "resolution_status", "created_at"]
+    os.makedirs(f"{landing}/hospitals.parquet")
+    land_in_parts(odd_dir, "hospital_safety_grades", landing, 3, upto=2)
+    alone = run()
+    assert alone.count() > 100 and alone.where("resolution_status <> 'unmatched'").isEmpty()
+    land_in_parts(odd_dir, "hospitals", landing, 3, upto=1)
+    run()
+    land_in_parts(odd_dir, "hospital_safety_grades", landing, 3)
+    land_in_parts(odd_dir, "hospitals", landing, 3)
+    expected = resolved_current_feed(spark, odd_dir)
+    assert same(run().select(links), expected.select(links))
+    store_hospitals(work)(read_hospitals(spark, odd_dir), 0)  # a retried batch, though with more rows
+    store_deliveries(work)(read_safety_grades(spark, odd_dir), 7)
+    assert same(current_resolved_feed(spark, work).select(links), expected.select(links))
+
+
+@pytest.mark.parametrize("exists", [True, False])
+def test_streams_of_empty_sources_give_no_rows(spark, tmp_path, exists):
+    for name in ["hospitals", "hospital_safety_grades", "hospital_quality_metrics"][: 3 if exists else 1]:
+        os.makedirs(f"{tmp_path}/{name}.parquet")
+    for stream in (stream_feed_ingest, stream_quality_metrics_ingest, stream_status_counts, stream_feed_and_master):
+        assert stream(spark, str(tmp_path)).isEmpty()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedup import latest_per_key
 from ..sources import QUALITY_METRICS, new_run_dir
-from .common import open_stream, run_to_completion
+from .common import open_stream, read_state, run_to_completion
 
 COLUMNS = QUALITY_METRICS.names
 
@@ -31,7 +31,7 @@ def store_metrics_batch(current_path: str):
 
 def current_metrics(spark: SparkSession, current_path: str) -> DataFrame:
     """The latest stored row of each metric id."""
-    return latest_per_key(spark.read.parquet(current_path).select(*COLUMNS), ["metric_id"], "created_at")
+    return latest_per_key(read_state(spark, current_path, QUALITY_METRICS), ["metric_id"], "created_at")
 
 
 def stream_quality_metrics_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,

@@ -17,7 +17,7 @@ from ..functions import month_start
 from ..sources import SAFETY_GRADES, new_run_dir, read_hospitals
 from ..plans.resolution import resolve
 from ..plans.staging import staged_hospitals, staged_safety_grades
-from .common import open_stream, run_to_completion
+from .common import open_stream, read_state, run_to_completion
 from .feed_ingest import _partition_writer, _stored, skip_stored
 
 
@@ -53,4 +53,4 @@ def stream_status_counts(spark: SparkSession, data_dir: str, work_dir: str | Non
     stream = open_stream(spark, data_dir, "hospital_safety_grades", max_files_per_trigger)
     path = f"{work_dir}/deliveries"
     run_to_completion(stream, count_batch(spark, master, path), f"{work_dir}/checkpoint", "status_counts")
-    return spark.read.parquet(path).groupBy("load_month", "resolution_status").agg(F.count(F.lit(1)).alias("deliveries"))
+    return read_state(spark, path, "resolution_status string, load_month date").groupBy("load_month", "resolution_status").agg(F.count(F.lit(1)).alias("deliveries"))
