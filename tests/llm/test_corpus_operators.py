@@ -44,6 +44,45 @@ def test_near_duplicate_classes_equal_all_pairs(docs):
         assert found[k] == (len(own), min([k, *linked]))
 
 
+def plain_classes(texts):
+    """Set sizes and the smallest number reached by links between all pairs, chains included."""
+    sets = []
+    for t in texts:
+        w = (t or "").lower().split()
+        sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    label = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= 75 * len(a | b) and label[i] != label[j]:
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    return {k: (len(s), label[k]) for k, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize("cell", [(256, 4096), (8, 16)])
+def test_chains_and_large_groups_of_near_copies(spark, monkeypatch, cell):
+    monkeypatch.setattr(jaccard_join, "CELL_MEMBERS", cell[0])
+    monkeypatch.setattr(jaccard_join, "CELL_OPENERS", cell[1])
+    rows, chain = [], prose(100).split()
+    for k in range(12):  # neighbours link, ends don't
+        chain = chain[3:] + prose(3).split()
+        rows.append(" ".join(chain))
+    for base in (prose(90), prose(90)):
+        for k in range(60):
+            words = base.split()
+            words[RANDOM.randrange(90)] = f"edit{k % 50}"
+            rows.append(" ".join(words))
+    RANDOM.shuffle(rows)
+    found = jaccard_join.duplicate_classes(spark.createDataFrame([(k, t, "s", 1) for k, t in enumerate(rows)], DOCS).repartition(3))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == plain_classes(rows)
+
+
+def test_repeated_rows_come_back_once_each(spark):
+    text = prose(40)
+    docs = spark.createDataFrame([(5, text, "s", 1), (5, text, "s", 1), (7, text, "s", 1), (8, prose(40), "s", 1)], DOCS)
+    assert sorted((r.doc_id, r.component_id) for r in jaccard_join.duplicate_classes(docs).collect()) == [(5, 5), (5, 5), (7, 5), (8, 8)]
+    assert sorted(r.doc_id for r in jaccard_join.keep_one_of_each_class(spark, docs, "").collect()) == [5, 8]
+
+
 def test_documents_without_an_id_stay(spark, docs, tmp_path):
     item = prose(30)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

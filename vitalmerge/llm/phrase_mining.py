@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.workspace import new_run_dir
-from .words import GOLDEN, as_batch, batch_number, bucket_count
+from .words import GOLDEN, as_batch, batch_number, bucket_count, pack, unpack
 
 FREQUENT = 10
 COVERED_PERCENT = 50
@@ -36,18 +36,6 @@ OCCURRENCES = "batch long, code int, lang string, word string, n long, stream bi
 PAIRS = "batch long, first binary, second binary, counts binary, places binary"
 
 
-def pack(x: np.ndarray) -> bytes:
-    """Numbers as bytes, all lowest bytes first, so that the zero bytes of small numbers compress well."""
-    return x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
-
-
-def unpack(parts: list[bytes], kind: type) -> np.ndarray:
-    """The numbers of packed arrays, one after the other."""
-    size = np.dtype(kind).itemsize
-    arrays = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, -1).T).view(kind).ravel() for x in parts]
-    return np.concatenate(arrays) if arrays else np.zeros(0, kind)
-
-
 def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each batch its words in order, as codes with 0 between pieces, and what the codes mean."""
 

@@ -66,6 +66,24 @@ def batch_number(k: int) -> int:
     return (TaskContext.get().partitionId() << 32) + k
 
 
+def pack(x: np.ndarray, size: int | None = None) -> bytes:
+    """Numbers as bytes, all lowest bytes first, so that the zero bytes of small numbers compress well.
+
+    Only the lowest ``size`` bytes are kept if it is given.
+    """
+    return x.view(np.uint8).reshape(-1, x.itemsize).T[:size].tobytes()
+
+
+def unpack(parts: Iterable[bytes], kind: type, size: int | None = None) -> np.ndarray:
+    """The numbers of packed arrays, one after the other."""
+    full = np.dtype(kind).itemsize
+    planes = [np.frombuffer(x, np.uint8).reshape(size or full, -1) for x in parts]
+    out = np.zeros((sum(p.shape[1] for p in planes), full), np.uint8)
+    if planes:
+        np.concatenate(planes, axis=1, out=out.T[: size or full])
+    return out.view(kind).ravel()
+
+
 def joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
     """The packed arrays of a column, one after the other."""
     return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
