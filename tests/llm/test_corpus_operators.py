@@ -112,6 +112,21 @@ def test_packing_is_a_round_trip(docs):
     assert all(n & (n - 1) == 0 and n <= packing.WINDOW for n in fill.values())
 
 
+def test_long_white_space_is_split_as_usual(monkeypatch):
+    encoder = packing.load_encoder(os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set"))
+    texts = ["a" + " " * 9 + "b", "a" + " \n" * 7 + "b  c", " " * 12, "x" + "\t" * 8, " " * 9 + "y", "a" + " " * 7 + "\n7", "a \x1c" + " " * 9 + "1"]
+    plain = [packing.token_ids(encoder, t) for t in texts]
+    assert len(packing.token_ids(encoder, "a" + " " * 1_000_000 + "b")) > 2
+    monkeypatch.setattr(packing, "LONG_SPACE", re.compile(packing.LONG_SPACE.pattern.replace("100000", "5")))
+    assert [packing.token_ids(encoder, t) for t in texts] == plain
+
+
+def test_coalesced_windows_hold_each_place_once(docs):
+    folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
+    places = [(p.sequence_id, p.offset + k) for p in packing.pack_documents(docs.repartition(4), folder).coalesce(1).collect() for k in range(p.length)]
+    assert len(places) == len(set(places))
+
+
 def test_language_model_counts_and_total(docs):
     rows = {r.doc_id: r for r in language_model.score_texts(docs, "doc_id % 4 <> 1").collect()}
     tokens = {k: (t or "").lower().split() + [None] for k, t in texts(docs).items()}
@@ -145,6 +160,13 @@ def test_evenly_edited_benchmark_items_are_found(spark, docs, every):
     assert {(r.doc_id, r.item_id) for r in found} == {(100, 7)}
 
 
+def test_clean_documents_keep_their_columns(spark, tmp_path):
+    item = prose(30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, prose(40), "Ann", 5), (2, item, "Bob", 6)], "doc_id long, text string, name string, leaking int")
+    assert [(r.doc_id, r.name, r.leaking) for r in decontamination.drop_leaks(spark, docs, str(tmp_path)).collect()] == [(1, "Ann", 5)]
+
+
 def test_strict_patterns_match_a_plain_scan():
     text = "a.b+c@x.org, @no, q@host x@y.z.com@w.io 10.0.0.1 300.1.1.1 1.2.3.4.5, 4111 1111 1111 1111 +1 (555) 010-9999 +12"
     spans = {(k, text[a:b]) for a, k, b in personal_data.strict_spans(text)}
@@ -192,10 +214,10 @@ def test_licence_rules_need_their_order(spark):
 
 
 def test_exact_search_with_ties_and_odd_vectors(spark):
-    vectors = [[float(RANDOM.randint(-3, 3)) for _ in range(5)] for _ in range(700)] + [None, [0.0] * 5, [float("nan")] * 5]
+    vectors = [[float(RANDOM.randint(-3, 3)) for _ in range(5)] for _ in range(700)] + [[1.0, 9.0], [5.0] * 6, None, [0.0] * 5, [float("nan")] * 5]
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     found = nearest_neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0"), k=7, relax=1.0).collect()
-    usable = {k: v for k, v in enumerate(vectors) if v and any(v) and v[0] == v[0]}
+    usable = {k: v for k, v in enumerate(vectors) if v and len(v) == 5 and any(v) and v[0] == v[0]}
     for q in (k for k in usable if k % 50 == 0):
         best = sorted((-sum(a * b for a, b in zip(usable[q], v)), k) for k, v in usable.items() if k != q)[:7]
         assert [r.vec_id for r in sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])] == [k for _, k in best]

@@ -130,4 +130,5 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pipeline stage: documents that hold a benchmark item go. Those without an id are told apart by their text."""
     name = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     leaks = benchmark_leaks(docs.select(name.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.withColumn("name", name).join(leaks.select(F.col("doc_id").alias("name")).distinct(), "name", "left_anti").select(docs.columns)
+    held = leaks.select(F.col("doc_id").alias("leaking")).distinct()
+    return docs.join(held, F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"])) == held["leaking"], "left_anti")

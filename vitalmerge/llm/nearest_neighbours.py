@@ -84,15 +84,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     """``query_id, rank, vec_id, score`` of the k vectors with the largest inner product for each query.
 
     Both tables have ``vec_id`` and ``embedding``. Vectors that are null or zero, or hold null, infinite
-    or undefined components, take no part; a vector is not its own neighbour. Ties go to the smaller id.
-    All vectors need one length.
+    or undefined components, take no part, and neither do those with another number of components than most
+    vectors have. A vector is not its own neighbour; ties go to the smaller id. Repeated rows are found as
+    often as given.
     """
     number = lambda x: x.cast("double")
     usable = F.expr("embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity')) and exists(embedding, x -> x <> 0)")
     clean = lambda df: df.where("vec_id is not null").where(F.coalesce(usable, F.lit(False))).select(F.col("vec_id").cast("long"), F.transform("embedding", number).alias("embedding"))
     vectors, queries = clean(vectors), clean(queries)
-    size = vectors.agg(F.count("*"), F.max(F.expr("sqrt(aggregate(embedding, double(0), (a, x) -> a + x * x))"))).first()
-    shards, longest = max(1, -(-size[0] // SHARD_VECTORS)), size[1] or 1.0
+    norm = F.expr("sqrt(aggregate(embedding, double(0), (a, x) -> a + x * x))")
+    by_width = vectors.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("n"), F.max(norm).alias("longest"))
+    width, size, longest = by_width.orderBy(F.desc("n"), "width").first() or (0, 0, 1.0)
+    vectors, queries = (df.where(F.size("embedding") == width) for df in (vectors, queries))
+    shards = max(1, -(-size // SHARD_VECTORS))
 
     def run(shard: pa.Table, asked: pa.Table) -> pa.Table:
         out = {"query_id": [], "vec_id": [], "score": []}

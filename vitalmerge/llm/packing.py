@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +35,22 @@ def load_encoder(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={MARK: len(ranks)})
 
 
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text. Very long white space, on which the splitting pattern runs out of stack, is split here in the
+    same way: all of it but the last character before a word is one piece."""
+    encode = lambda part: encoder.encode(part, allowed_special="all") if MARK in part else encoder.encode_ordinary(part)
+    ids, done = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        ids += encode(text[done : space.start()])
+        ids += encoder._encode_single_piece(text[space.start() : end])
+        done = end
+    return ids + encode(text[done:])
+
+
 class WindowPacker:
     """Places pieces (doc_id, start, ids, doc_tokens) and hands out filled windows."""
 
@@ -117,7 +133,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(folder)
-        packer = WindowPacker(TaskContext.get().partitionId() << 40, window)
+        packer = None
         held: list[tuple] = []
 
         def rows() -> pa.RecordBatch:
@@ -126,18 +142,22 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
             return out
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                text = text or ""
-                ids = encoder.encode(text, allowed_special="all") if MARK in text else encoder.encode_ordinary(text)
+            if packer is None and batch.num_rows:
+                packer = WindowPacker(batch.column(2)[0].as_py() << 40, window)
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = token_ids(encoder, text.as_py() or "")
                 ids.append(END_ID)
                 held.extend(packer.add(doc, np.array(ids, "<u4")))
                 if len(held) >= 2000:
                     yield rows()
-        held.extend(packer.finish())
+        if packer:
+            held.extend(packer.finish())
         if held:
             yield rows()
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long")
+    # The part's number travels with its rows: one task may pack several parts when the result is coalesced.
+    parts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.spark_partition_id())
+    return parts.mapInArrow(run, "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
