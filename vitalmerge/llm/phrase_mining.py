@@ -29,7 +29,7 @@ from .words import GOLDEN, as_batch, batch_number, bucket_count, pack, unpack
 FREQUENT = 10
 COVERED_PERCENT = 50
 TOP = 2000
-BATCH_BYTES = 32_000_000  # of text
+BATCH_BYTES = 12_000_000  # of text, which a task holds several times over as numbers
 TO_BREAK = bytes.maketrans(b".,;:!?\n\v\f\r", b"." * 10)
 
 OCCURRENCES = "batch long, code int, lang string, word string, n long, stream binary"
