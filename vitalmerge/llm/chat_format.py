@@ -13,11 +13,11 @@ every partition repairs its own turns.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +29,7 @@ NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (
 MERGE, RELABEL, NAME, INSERT = 1.0, 2.0, 0.5, 2.5  # NAME: a role for a turn that has none; MERGE: turns of one role
 NEVER = 1e9
 OPEN, CLOSE = "<|im_start|>{}\n", "<|im_end|>\n"
+MARKER = re.compile(r"<(?=\|im_(?:start|end)\|>)")
 RESULT = "conv_id long, turn long, role string, new_role string, action string, cost double, rendered string"
 
 
@@ -85,9 +86,9 @@ def best_states(codes: list[int], enter: int, leave: int | None) -> list[int]:
 
 def _border_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Matrices of a partition's first and last conversation."""
-    part, runs, conv = TaskContext.get().partitionId(), [], None
+    part, runs, conv = None, [], None
     for batch in batches:
-        for c, role in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+        for c, role, part in zip(*(batch.column(k).to_pylist() for k in (0, 2, 4))):
             if not runs or c != conv:
                 conv = c
                 runs = [*runs[:1], (c, np.where(np.eye(4, dtype=bool), 0.0, NEVER))]
@@ -120,7 +121,7 @@ def _render(rows: list[tuple], enter: int, leave: int | None) -> Iterator[tuple]
     state = enter
     for (conv, turn, role, text), code, after in zip(rows, codes, best_states(codes, enter, leave)):
         action, inserted = MOVES[code][1][state, after]
-        text = text or ""
+        text = MARKER.sub("< ", text or "")
         if action == "merge":
             piece = "\n" + text
         else:
@@ -134,11 +135,11 @@ def _repair(borders: dict):
     names = [x.split()[0] for x in RESULT.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, rows, out = TaskContext.get().partitionId(), [], []
+        rows, out = [], []
 
         def finish() -> None:
-            enter, leave = borders.get((part, rows[0][0]), (START, None))
-            done = list(_render(rows, enter, leave))
+            enter, leave = borders.get((rows[0][4], rows[0][0]), (START, None))
+            done = list(_render([r[:4] for r in rows], enter, leave))
             if leave is None:  # close the conversation, with the empty turns that it needs
                 state = ROLES.index(done[-1][3]) + 1
                 missing = {SYSTEM: (USER, ASSISTANT), USER: (ASSISTANT,)}.get(state, ())
@@ -147,8 +148,8 @@ def _repair(borders: dict):
             out.extend(done)
 
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns[:4])):
-                if rows and row[0] != rows[0][0]:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if rows and (row[0], row[4]) != (rows[0][0], rows[0][4]):
                     finish()
                     rows = []
                 rows.append(row)
@@ -173,12 +174,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     The ``rendered`` texts of a conversation, in order of turn, role and text, form the formatted chat.
     Null texts count as empty, unknown and null roles take the cheapest role, null turn numbers come
     first, repeated turns are turns of their own, and rows without ``conv_id`` form one conversation.
+    A turn marker that stands in a text gets a blank after its first character, so it opens or closes no turn.
     """
     shared_dir(turns.sparkSession)
     order = ["conv_id", "turn", "role", "text", "tie"]
     turns = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text").withColumn("tie", F.monotonically_increasing_id())
-    # The tie-breaker lets even a conversation of equal rows spread; a checkpoint keeps the partitions as they are.
-    placed = turns.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    # The tie-breaker lets even a conversation of equal rows spread. Each row keeps the number of its partition, and a
+    # checkpoint keeps both, however the result is read later.
+    placed = turns.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = placed.select("conv_id", "turn", "role", "text", F.spark_partition_id().alias("part")).checkpoint()
     borders = settle_borders(placed.mapInArrow(_border_sums, "part long, conv_id long, costs array<double>").collect())
     return placed.mapInArrow(_repair(borders), RESULT)
 
