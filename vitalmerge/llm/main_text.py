@@ -26,8 +26,10 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title", "select", "object"}
 CONTAINERS = {"html", "head", "body", "article", "main", "section", "div", "nav", "header", "footer", "aside", "form", "ul", "ol", "table", "dialog", "menu", "figure", "blockquote", "td"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+WHOLE_PAGE = {"html", "body"}  # their names describe the page, not a part of it
 ASIDE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "dialog", "menu", "button"}
 ASIDE_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|replies|disqus|sidebar|widget|related|share|social|menu|nav\w*|breadcrumbs?|footer|header|masthead|pagination|pager)(?:$|[\s_-])")
+LAYOUT = re.compile(r"(?i)(?<![\w-])(?:no|has|with|without|hide|show)[_-][\w-]+")  # tells what stands near a container, not what it is
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HOST = r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)"
 
@@ -62,7 +64,7 @@ def read_blocks(source: str | None) -> Iterator[tuple[str, int, str]]:
             else:
                 names = " ".join("".join(m) for m in NAMES.findall(tag[3]))
                 role = stack[-1][2]
-                if role < 0 or name in ASIDE_TAGS or ASIDE_NAMES.search(names):
+                if role < 0 or name in ASIDE_TAGS or name not in WHOLE_PAGE and ASIDE_NAMES.search(LAYOUT.sub(" ", names)):
                     role = -1
                 elif name in ("article", "main") or names.lower() in ("main", "article"):
                     role = 1
