@@ -29,6 +29,7 @@ FREQUENT = 46  # words with a class of their own
 ENDINGS = 48  # classes of other words; below 64, as it takes six bits of a word's hash
 CLASSES = 2 + FREQUENT + ENDINGS  # and 0: before the text, 1: its end
 LOW = np.uint64(63)
+REPEATED = -1  # stands for rows whose equal is already in the batch
 
 
 def word_keys(text: str | None) -> np.ndarray:
@@ -78,7 +79,9 @@ def classes_of(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 def _deal(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, batch in enumerate(batches):
-            ids, learn = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2).to_numpy(zero_copy_only=False)
+            keys, learn = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+            ids, first = np.full(len(keys), REPEATED), np.unique(keys, return_index=True)[1]
+            ids[first] = keys[first]
             found = [np.unique(word_keys(t.as_py()), return_counts=True) for t in batch.column(1)]
             if not found:
                 continue
@@ -136,12 +139,13 @@ def score_texts(docs: DataFrame, learn: str = "true") -> DataFrame:
 
     Tokens are words and one end. ``base_score`` adds log10 of each token's add-one share of the
     training tokens; ``score`` is the model's log10 probability of the text. Null texts count as
-    empty. ``doc_id`` names a document: rows that share one would share their sums.
+    empty. Every row counts and comes back once, also without a ``doc_id`` or where rows share one.
     """
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(F.expr(learn), F.lit(False)).alias("learn"))
+    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))  # equal rows have equal sums, so they share a key
     sums = (
-        docs.mapInArrow(_deal(bucket_count(docs)), EXCHANGE_SCHEMA + ", times binary")
+        docs.select("row_key", "text", "learn").mapInArrow(_deal(bucket_count(docs)), EXCHANGE_SCHEMA + ", times binary")
         .groupBy("bucket")
         .applyInArrow(_count_words, "kind int, batch long, ids binary, amount binary, number binary")
         .groupBy("kind", "batch")
@@ -185,12 +189,12 @@ def score_texts(docs: DataFrame, learn: str = "true") -> DataFrame:
             for text in batch.column(1):
                 c = classes_of(word_keys(text.as_py()), frequent)
                 rows.append((len(c) - 2, float(table[c[:-2], c[1:-1], c[2:]].sum(dtype=np.float64) - within[c[2:]].sum())))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.float64())], ["doc_id", "n_tokens", "part"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.float64())], ["doc_id", "row_key", "n_tokens", "part"])
 
-    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, part double")
-    own = sums.where("kind = 0").select(F.col("id").alias("doc_id"), "amount", "number")
+    scored = docs.select("doc_id", "text", "row_key").mapInArrow(score, "doc_id long, row_key long, n_tokens long, part double")
+    own = sums.where(f"kind = 0 and id <> {REPEATED}").select(F.col("id").alias("row_key"), "amount", "number").dropDuplicates(["row_key"])
     amount = F.coalesce("amount", F.lit(0.0))
-    return scored.join(own, "doc_id", "left").select(
+    return scored.join(own, "row_key", "left").select(
         "doc_id",
         "n_tokens",
         (F.coalesce("number", F.lit(0)) + int(ends > 0)).alias("n_known"),
