@@ -300,7 +300,7 @@ def test_layout_names_hide_no_text(spark):
 
 def test_repaired_chat_is_the_same_when_partitions_are_merged(spark):
     # Made-up conversation turns.
-    rows = [(k // 150, k % 150, RANDOM.choice(["user", "assistant", "system", None]), f"t{k}") for k in range(600)]
+    rows = [(k // 270, k % 270, RANDOM.choice(["user", "assistant", "system", None]), f"t{k}") for k in range(600)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keeps small partitions apart
     try:
