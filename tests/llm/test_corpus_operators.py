@@ -273,7 +273,10 @@ def test_licence_texts_are_found_however_they_are_wrapped(spark, shape):
     assert found == {**{k: [name] for k, name in enumerate(wanted)}, 90: ["MIT"], 91: []}
 
 
-def test_exact_search_with_ties_and_odd_vectors(spark):
+@pytest.mark.parametrize("shard, block", [(16_384, 32_768), (200, 5)])
+def test_exact_search_with_ties_and_odd_vectors(spark, monkeypatch, shard, block):
+    monkeypatch.setattr(nearest_neighbours, "SHARD_VECTORS", shard)
+    monkeypatch.setattr(nearest_neighbours, "BLOCK_QUERIES", block)
     vectors = [[float(RANDOM.randint(-3, 3)) for _ in range(5)] for _ in range(700)] + [[1.0, 9.0], [5.0] * 6, None, [0.0] * 5, [float("nan")] * 5]
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     found = nearest_neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0"), k=7, relax=1.0).collect()
@@ -283,6 +286,19 @@ def test_exact_search_with_ties_and_odd_vectors(spark):
         assert [r.vec_id for r in sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])] == [k for _, k in best]
 
 
+def test_relaxed_search_finds_nearly_all(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "LEAF", 64)
+    random = np.random.default_rng(5)
+    centres = random.normal(size=(30, 16))
+    vectors = centres[random.integers(0, 30, 3000)] + 0.4 * random.normal(size=(3000, 16))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours.nearest_neighbours(table, table.where("vec_id % 60 = 0"), k=10).collect()}
+    product = vectors[::60] @ vectors.T
+    product[np.arange(50), np.arange(0, 3000, 60)] = -np.inf
+    best = {(60 * q, int(v)) for q, row in enumerate(product) for v in np.argsort(-row)[:10]}
+    assert len(found) == 500 and len(found & best) >= 450
+
+
 def test_main_text_without_surroundings(spark):
     page = '<nav><a>Home</a></nav><div class="cookie-notice">Accept</div><article><h1>Ti<b>t</b>le</h1><p>A &amp; {}<br>b</p><div class="comments">First!</div></article><footer>c</footer>'
     bare = '<body><div id="top">Same on all</div><div>Story {}</div></body>'

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHARD_VECTORS = 16_384
+BLOCK_QUERIES = 32_768  # that meet a shard in one task
 LEAF = 512
-RELAX = 0.4
+RELAX = 0.8  # finds nearly all neighbours on clustered vectors too, where 0.4 finds 7 of 10
 NEIGHBOURS = 20
 
 
@@ -80,6 +81,7 @@ class VantageTree:
             nearest = np.sqrt(np.maximum(0, 2 - 2 * self.score[part][:, -1] / self.length[part] / self.longest))
             self.kth[part] = np.where(np.isfinite(nearest), nearest, np.inf)
 
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, relax: float = RELAX) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the k vectors with the largest inner product for each query.
 
@@ -96,7 +98,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     by_width = vectors.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("n"), F.max(norm).alias("longest"))
     width, size, longest = by_width.orderBy(F.desc("n"), "width").first() or (0, 0, 1.0)
     vectors, queries = (df.where(F.size("embedding") == width) for df in (vectors, queries))
-    shards = max(1, -(-size // SHARD_VECTORS))
+    shards, blocks = max(1, -(-size // SHARD_VECTORS)), max(1, -(-queries.count() // BLOCK_QUERIES))
 
     def run(shard: pa.Table, asked: pa.Table) -> pa.Table:
         out = {"query_id": [], "vec_id": [], "score": []}
@@ -109,10 +111,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
             out = {"query_id": np.repeat(ids, held.sum(1)), "vec_id": tree.ids[best[held]], "score": score[held]}
         return pa.table(out, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
-    stored = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    # The stated queries meet every shard, in blocks that keep a task small.
-    asked = queries.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).toDF("vec_id", "embedding", "at")
-    found = stored.groupBy("shard").cogroup(asked.groupBy("at")).applyInArrow(run, "query_id long, vec_id long, score double")
+    # Each block of queries meets each shard in a task of its own, so tasks stay small on both sides.
+    part = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    stored = vectors.withColumn("shard", part(shards)).withColumn("block", every(blocks))
+    asked = queries.withColumn("block", part(blocks)).withColumn("shard", every(shards))
+    found = stored.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(run, "query_id long, vec_id long, score double")
     place = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
