@@ -307,6 +307,29 @@ def test_main_text_without_surroundings(spark):
     assert found[3] == "Title A & 3 b" and found[12] == "Story 2" and found[20] == ""
 
 
+def site_texts(spark, pages):
+    """Texts of pages that one host serves."""
+    rows = [(k, "http://a.org/x", page) for k, page in enumerate(pages)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_template_finds_menus_and_constants_without_names(spark):
+    links = lambda k: "".join(f'<li><a href="/{j}">Page {k + j}</a></li>' for j in range(3))
+    inside = "<body><article><p>As always.</p><div><p>Rate this page</p></div><section><p>Story {0} <a>source</a></p></section><ul>{1}</ul></article></body>"
+    assert site_texts(spark, [inside.format(k, links(k)) for k in range(6)]) == [f"As always. Story {k} source" for k in range(6)]
+    plain = "<body><table>{1}</table><div><p>Story {0}</p></div><blockquote>Call us</blockquote></body>"
+    assert site_texts(spark, [plain.format(k, links(k)) for k in range(6)]) == [f"Story {k}" for k in range(6)]
+
+
+def test_template_leaves_recurring_sentences_and_repeated_pages(spark):
+    page = "<body><div>{}</div><div><p>Story {}</p></div></body>"
+    openings = ["It rained.", "It rained.", "It rained.", "It snowed.", "It rained."]  # recurs, but not with the layout
+    assert site_texts(spark, [page.format(t, k) for k, t in enumerate(openings)]) == [f"{t} Story {k}" for k, t in enumerate(openings)]
+    same = "<body><article><section><p>Only story</p></section></article></body>"
+    assert site_texts(spark, [same] * 5) == ["Only story"] * 5
+
+
 def test_layout_names_hide_no_text(spark):
     page = '<html class="has-menu"><body class="home no-sidebar"><div class="content with-sidebar"><p>Story {}</p></div><div class="sidebar left">Links</div></body></html>'
     rows = [(k, "http://a.org/x", page.format(k)) for k in range(3)]
