@@ -191,6 +191,20 @@ def test_long_credentials_are_covered_to_their_end():
     assert [text[a:b] for a, k, b in personal_data.loose_spans(text) if k == 4] == [token]
 
 
+def test_long_spelt_out_addresses_are_covered_whole():
+    address = f"{'long.name' * 20} [at] {'host' * 20} [dot] org"  # made up for the test
+    text = f"write to {address}, or not"
+    assert [text[a:b] for a, k, b in personal_data.loose_spans(text) if k == 0] == [address]
+    assert not list(personal_data.loose_spans("a" * 1_000_000 + " (at)"))
+
+
+def test_loose_spans_give_way_to_strict_ones():
+    text = " ".join(RANDOM.choices(["+1 555 010 9999", "555 010 9999", "4111 1111 1111 1111", "10.0.0.1", "token = abc123xyz", "a.b@c.org", "and"], k=300))
+    strict = personal_data.strict_spans(text)
+    apart = [s for s in personal_data.loose_spans(text) if not any(s[0] < b and a < s[2] for a, _, b in strict)]
+    assert apart and personal_data.loose_alone(text, strict) == apart
+
+
 def test_rare_kinds_are_learnt_beside_frequent_ones(spark):
     # Made-up addresses and credentials.
     secret = lambda: "".join(RANDOM.choices("abcdefXYZ0123456789", k=RANDOM.randint(16, 30)))
