@@ -5,6 +5,9 @@ gives the letters that two names share, and so the highest score they could reac
 bound reaches the wanted score are compared letter by letter. Those comparisons run over many pairs at a
 time, with a name's places held as the bits of one number, and give exactly the numbers of
 :func:`~vitalmerge.functions.similarity.jaro_winkler`.
+
+Most cities have a handful of names. Their pairs are listed and compared together, many cities at once,
+so that a city costs what its pairs cost and nothing for being a group of its own.
 """
 
 from __future__ import annotations
@@ -14,13 +17,17 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from .similarity import BOOST_THRESHOLD, PREFIX_LIMIT, PREFIX_WEIGHT, jaro_winkler
 
+CELL = ["city_upper", "state_upper", "__i", "__j"]  # a block of names, or a part of a large one
 PLACES = 64  # bits of a number; longer names are compared one pair at a time
 NAMES_AT_ONCE = 2048  # of each side, so that a task's matrices stay small
 PAIRS_AT_ONCE = 32_768
+LISTED_PAIRS = 20_000  # of a cell, most that are listed; a matrix is quicker for more
+LISTED_AT_ONCE = 200_000
 
 
 class _Block:
@@ -32,7 +39,7 @@ class _Block:
         letters = [np.frombuffer("".join(names).encode("utf-32-le"), dtype=np.uint32) for names in self.names]
         common = np.intersect1d(*letters)
         self.width = len(common) + 1  # letter 0: not in the other list, or past the end
-        self.codes, counts = [], []
+        self.codes, self.counts = [], []
         for points, lengths in zip(letters, self.lengths):
             place = np.searchsorted(common, points)
             code = np.where(common[np.minimum(place, len(common) - 1)] == points, place + 1, 0) if len(common) else np.zeros(len(points), np.int64)
@@ -43,16 +50,17 @@ class _Block:
             table = np.zeros((PLACES, len(lengths)), dtype=np.int64)
             table[at, row] = code
             self.codes.append(table)
-            counts.append(np.bincount(row * self.width + code, minlength=len(lengths) * self.width).reshape(-1, self.width)[:, 1:])
+            count = np.bincount(row * self.width + code, minlength=len(lengths) * self.width)
+            self.counts.append(count.reshape(-1, self.width)[:, 1:].astype(np.uint8))
         self.places = np.zeros(len(right) * self.width, dtype=np.uint64)
         for k in range(min(PLACES, int(self.lengths[1].max(initial=0)))):
             here = np.flatnonzero(self.codes[1][k])
             self.places[here * self.width + self.codes[1][k][here]] |= np.uint64(1 << k)
-        self.shared = self._shared(*counts)
 
-    def _shared(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def _shared(self) -> np.ndarray:
         """Most letters that each pair can match: the smaller count of every letter, summed."""
-        most = np.minimum(left.max(0, initial=0), right.max(0, initial=0))
+        left, right = self.counts
+        most = np.minimum(left.max(0, initial=0), right.max(0, initial=0)).astype(np.int64)
         letter = np.repeat(np.arange(len(most)), most)
         level = np.arange(len(letter)) - np.repeat(np.cumsum(most) - most, most)
         shared = (left[:, letter] > level).astype(np.float32) @ (right[:, letter] > level).astype(np.float32).T
@@ -74,19 +82,29 @@ class _Block:
     def likeness(self) -> np.ndarray:
         """Most that ``m / len1 + m / len2`` can be for each pair."""
         parts = [1 / np.maximum(n, 1).astype(np.float32) for n in self.lengths]
-        return self.shared * (parts[0][:, None] + parts[1][None, :])
+        return self._shared() * (parts[0][:, None] + parts[1][None, :])
+
+    def likeness_of(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """As :meth:`likeness`, of listed pairs alone."""
+        la, lb = self.lengths[0][i], self.lengths[1][j]
+        shared = np.minimum(self.counts[0][i], self.counts[1][j]).sum(1, dtype=np.int64)
+        return np.where(self._long(i, j), np.minimum(la, lb), shared) * (1 / np.maximum(la, 1) + 1 / np.maximum(lb, 1))
 
     def reaching(self, likeness: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pairs with at least the score ``wanted`` of their left name, and their scores."""
         first = [np.array([ord(n[0]) if n else 0 for n in names], np.int32) for names in self.names]
         least = [_least_likeness(wanted, p).astype(np.float32)[:, None] for p in (0, PREFIX_LIMIT)]
         i, j = np.nonzero(likeness >= np.where(first[0][:, None] == first[1][None, :], least[1], least[0]))
-        least = _least_likeness(wanted[i], np.where(self._long(i, j), PREFIX_LIMIT, self.prefix(i, j)))
-        near = likeness[i, j] >= least
-        i, j, least = i[near], j[near], least[near]
-        score = self.scores(i, j, least)
-        good = score >= wanted[i]
-        return i[good], j[good], score[good]
+        near, score = self.reaching_of(i, j, likeness[i, j], wanted[i])
+        return i[near], j[near], score
+
+    def reaching_of(self, i: np.ndarray, j: np.ndarray, likeness: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the listed pairs have at least their score ``wanted``, and those scores."""
+        least = _least_likeness(wanted, np.where(self._long(i, j), PREFIX_LIMIT, self.prefix(i, j)))
+        near = np.flatnonzero(likeness >= least)
+        score = self.scores(i[near], j[near], least[near])
+        good = score >= wanted[near]
+        return near[good], score[good]
 
     def scores(self, i: np.ndarray, j: np.ndarray, least: np.ndarray | None = None) -> np.ndarray:
         """Whole scores (0-100, rounded down) of pairs; -1 for those whose likeness proves less than ``least``."""
@@ -161,8 +179,7 @@ def best_reaching(left: Sequence[str], right: Sequence[str], threshold: int) ->
         rows, likeness = np.arange(len(block.names[0])), block.likeness()
         reached = np.maximum(block.scores(rows, likeness.argmax(1)), np.maximum(best[a : a + len(rows)], threshold))
         i, j, score = block.reaching(likeness, reached)
-        order = np.lexsort((j, -score, i))
-        order = order[np.unique(i[order], return_index=True)[1]]
+        order = _best_of_each(i, j, score)
         i, j, score = i[order], j[order], score[order]
         better = score > best[a + i]
         best[a + i[better]], place[a + i[better]] = score[better], b + j[better]
@@ -170,19 +187,86 @@ def best_reaching(left: Sequence[str], right: Sequence[str], threshold: int) ->
     return found, place[found], best[found]
 
 
-def cell_matcher(find: Callable, threshold: int, keep: Sequence[str], take: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function for cogrouped names: column ``keep`` of the left rows, ``take`` of the right ones that ``find`` gives them, and scores.
+def _best_of_each(i: np.ndarray, j: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """Places of the highest score of each ``i``; ties to the smallest ``j``."""
+    order = np.lexsort((j, -score, i))
+    return order[np.unique(i[order], return_index=True)[1]]
 
-    Right rows come in the order of ``take``, so the first of equally good ones is the smallest.
-    """
 
-    def match(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by(take)
-        names = left["left_name"].to_pylist(), right["right_name"].to_pylist()
-        i, j, score = find(*names, threshold) if all(names) else (np.zeros(0, np.int64),) * 3
-        return pa.table({**{c: left[c].take(pa.array(i)) for c in keep}, take: right[take].take(pa.array(j)), "score": pa.array(score, pa.int64())})
+def _listed(names: np.ndarray, start: np.ndarray, middle: np.ndarray, end: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of many small cells that reach ``threshold``: rows of both names, and scores.
 
-    return match
+    A cell's left names stand from ``start`` to ``middle``, its right names from there to ``end``.
+    """
+    wide, pairs = end - middle, (middle - start) * (end - middle)
+    cell = np.repeat(np.arange(len(start)), pairs)
+    at = np.arange(len(cell)) - np.repeat(np.cumsum(pairs) - pairs, pairs)
+    rows = start[cell] + at // wide[cell], middle[cell] + at % wide[cell]
+    (left, i), (right, j) = (np.unique(r, return_inverse=True) for r in rows)
+    block = _Block(names[left].tolist(), names[right].tolist())
+    near, score = block.reaching_of(i, j, block.likeness_of(i, j), np.full(len(i), threshold))
+    return rows[0][near], rows[1][near], score
+
+
+def _cell_starts(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Where a new cell begins in rows sorted by cell."""
+    new = np.zeros(max(0, rows.num_rows - 1), bool)
+    for c in CELL:
+        new |= pc.not_equal(rows[c].slice(1), rows[c].slice(0, rows.num_rows - 1)).to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.flatnonzero(new) + 1])
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, sorted by cell, in tables that cut no cell: the last cell of a batch waits for the next one."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            last = int(_cell_starts(batch)[-1])
+            if last:
+                yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+                waiting = []
+            elif waiting and any(waiting[-1][c][-1] != batch[c][0] for c in CELL):
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+            waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def cell_matcher(threshold: int, best: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function over rows sorted by cell that gives the pairs of left and right names reaching ``threshold``.
+
+    In a cell the left names come first (``right`` is false), then the right ones. With ``best`` each left name
+    keeps its highest score alone; ties go to the right name that comes first.
+    """
+    find = best_reaching if best else pairs_reaching
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_cells(batches):
+            start, right = _cell_starts(rows), rows["right"].to_numpy()
+            end = np.append(start[1:], len(right))
+            middle = end - np.add.reduceat(right.astype(np.int64), start)
+            names = rows["name"].to_numpy()
+            pairs = (middle - start) * (end - middle)
+            found = []
+            for a, m, b in zip(*(part[pairs > LISTED_PAIRS].tolist() for part in (start, middle, end))):
+                i, j, score = find(names[a:m].tolist(), names[m:b].tolist(), threshold)
+                found.append((i + a, j + m, score))
+            few = np.flatnonzero((pairs > 0) & (pairs <= LISTED_PAIRS))
+            turn = np.cumsum(pairs[few]) // LISTED_AT_ONCE
+            for some in np.split(few, np.flatnonzero(np.diff(turn)) + 1) if len(few) else []:
+                i, j, score = _listed(names, start[some], middle[some], end[some], threshold)
+                keep = _best_of_each(i, j, score) if best else slice(None)
+                found.append((i[keep], j[keep], score[keep]))
+            if found:
+                i, j, score = (np.concatenate(part) for part in zip(*found))
+                left, right_rows = rows.take(pa.array(i)), rows.take(pa.array(j))
+                yield from pa.table({
+                    "city_upper": left["city_upper"], "state_upper": left["state_upper"], "left_name": left["name"],
+                    "right_name": right_rows["name"], "hospital_id": right_rows["hospital_id"], "score": pa.array(score, pa.int64()),
+                }).to_batches()
+
+    return run
 
 
 # Shipped to Python workers by value, so executors need not have this package installed.

@@ -19,8 +19,8 @@ How it runs on Spark:
   joining it on a NULL key would hash all of it into one shuffle partition.
 * The fuzzy rule compares distinct feed names with distinct master names of their (city, state)
   block. A name that the master holds letter by letter needs no comparison. The others are compared
-  a whole block at a time (see :mod:`~vitalmerge.functions.name_blocks`), and only each name's best
-  hospital leaves the task. Large blocks are cut into a grid of cells sized by their pair count, so
+  many at a time, over many small blocks or within a large one (see
+  :mod:`~vitalmerge.functions.name_blocks`), and only each name's best hospital leaves the task. Large blocks are cut into a grid of cells sized by their pair count, so
   one very large city doesn't occupy a single task.
 """
 
@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import clock_time
-from ..functions.name_blocks import best_reaching, cell_matcher, pairs_reaching
+from ..functions.name_blocks import CELL, cell_matcher
 from ..operators.dedup import latest_per_key
 from . import model
 from .staging import staged_hospitals, staged_safety_grades
@@ -79,7 +79,6 @@ def name_signatures(df: DataFrame, name_col: str, city_col: str = "city", state_
 
 
 PAIRS_PER_TASK = 8_000_000
-CELL = [*BLOCK, "__i", "__j"]
 
 
 def block_grid(left: DataFrame, right: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> tuple[DataFrame, DataFrame]:
@@ -91,11 +90,8 @@ def block_grid(left: DataFrame, right: DataFrame, pairs_per_task: int = PAIRS_PE
     into the ``b`` cells of that row, a right row lands in one grid column and is copied into
     its ``a`` cells. ``a`` and ``b`` follow the sides' sizes (``a / b ~ left_rows / right_rows``),
     which keeps the copies near ``sqrt`` of the pairs instead of copying a whole side per
-    sub-block. Both sides are hash-partitioned on (block, cell) with an explicit partition count,
-    which adaptive execution keeps (it would otherwise merge these byte-small inputs into one
-    task), and what follows reuses that partitioning without another shuffle.
+    sub-block.
     """
-    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nl, nr = F.col("__nl"), F.col("__nr")
     cells = F.greatest(F.lit(1.0), F.ceil(nl * nr / F.lit(pairs_per_task)).cast("double"))
     grid_rows = F.least(nl, F.greatest(F.lit(1), F.round(F.sqrt(cells * nl / nr)).cast("long")))
@@ -110,7 +106,7 @@ def block_grid(left: DataFrame, right: DataFrame, pairs_per_task: int = PAIRS_PE
     own = lambda name, count: F.pmod(F.xxhash64(name), F.col(count)).cast("int")
     l = left.join(sizes, BLOCK).withColumn("__i", own("left_name", "__a")).withColumn("__j", every("__b"))
     r = right.join(sizes, BLOCK).withColumn("__j", own("right_name", "__b")).withColumn("__i", every("__a"))
-    return tuple(side.drop("__a", "__b").repartition(parts, *CELL) for side in (l, r))
+    return l.drop("__a", "__b"), r.drop("__a", "__b")
 
 
 def salted_block_join(left: DataFrame, right: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
@@ -119,6 +115,23 @@ def salted_block_join(left: DataFrame, right: DataFrame, pairs_per_task: int = P
     return l.join(r, CELL).drop("__i", "__j")
 
 
+def compare_cells(left: DataFrame, right: DataFrame, threshold: int, best: bool = False) -> DataFrame:
+    """Pairs of names in a block that reach ``threshold``: ``city_upper, state_upper, left_name, right_name, hospital_id, score``.
+
+    ``left`` has ``left_name``, ``right`` has ``right_name`` and ``hospital_id``. With ``best`` each left name keeps
+    its highest score alone, ties to the lowest id. Both sides run through a task as one stream sorted by cell, so a
+    small city is no group of its own. The explicit partition count stays under adaptive execution, which
+    would otherwise merge these byte-small inputs into one task.
+    """
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    l, r = block_grid(left, right)
+    rows = l.select(*CELL, F.lit(False).alias("right"), F.col("left_name").alias("name"), F.lit(None).cast("string").alias("hospital_id")).unionByName(
+        r.select(*CELL, F.lit(True).alias("right"), F.col("right_name").alias("name"), "hospital_id"))
+    return rows.repartition(parts, *CELL).sortWithinPartitions(*CELL, "right", "hospital_id", "name").mapInArrow(
+        cell_matcher(threshold, best),
+        "city_upper string, state_upper string, left_name string, right_name string, hospital_id string, score long")
+
+
 def score_name_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
     """Score distinct name pairs within each (city, state) block.
 
@@ -126,10 +139,8 @@ def score_name_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataF
     state_upper, left_name, right_name, score`` for every pair in a shared block that reaches
     ``threshold``.
     """
-    l, r = block_grid(*(side.select(*BLOCK, F.col("name_upper").alias(name)).distinct() for side, name in ((left, "left_name"), (right, "right_name"))))
-    return l.groupBy(*CELL).cogroup(r.groupBy(*CELL)).applyInArrow(
-        cell_matcher(pairs_reaching, threshold, [*BLOCK, "left_name"], "right_name"),
-        "city_upper string, state_upper string, left_name string, right_name string, score long")
+    l, r = (side.select(*BLOCK, F.col("name_upper").alias(name)).distinct() for side, name in ((left, "left_name"), (right, "right_name")))
+    return compare_cells(l, r.withColumn("hospital_id", F.lit(None).cast("string")), threshold).drop("hospital_id")
 
 
 def best_hospitals(signatures: DataFrame, master: DataFrame, threshold: int, keep_empty: bool = False) -> DataFrame:
@@ -141,10 +152,7 @@ def best_hospitals(signatures: DataFrame, master: DataFrame, threshold: int, kee
     right = master_names(master, keep_empty).groupBy(*BLOCK, F.col("name_upper").alias("right_name")).agg(F.min("hospital_id").alias("hospital_id"))
     equal = right.where("right_name <> ''").withColumnsRenamed({"right_name": "left_name", "hospital_id": "equal_id"})
     left = signatures.select(*BLOCK, F.col("name_upper").alias("left_name")).distinct().join(equal, [*BLOCK, "left_name"], "left")
-    l, r = block_grid(left.where("equal_id is null").drop("equal_id"), right)
-    near = l.groupBy(*CELL).cogroup(r.groupBy(*CELL)).applyInArrow(
-        cell_matcher(best_reaching, threshold, [*BLOCK, "left_name"], "hospital_id"),
-        "city_upper string, state_upper string, left_name string, hospital_id string, score long")
+    near = compare_cells(left.where("equal_id is null").drop("equal_id"), right, threshold, best=True).drop("right_name")
     found = left.where("equal_id is not null").select(*BLOCK, "left_name", F.col("equal_id").alias("hospital_id"), F.lit(100).cast("long").alias("score"))
     return fuzzy_links(found.unionByName(near).withColumnRenamed("left_name", "name_upper"))
 
