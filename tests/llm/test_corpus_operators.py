@@ -216,6 +216,13 @@ def test_rare_kinds_are_learnt_beside_frequent_ones(spark):
     assert personal_data.spans_of("a colour = darkshade here", model, limits) == []
 
 
+def test_every_span_counts_in_training(spark):
+    # Made-up addresses, more of them than weigh in full.
+    rows = [(k, " ".join(f"{WORDS[j]}{k}@example.org" for j in range(100)), "s", 1) for k in range(250)]
+    cells = personal_data.training_cells(spark.createDataFrame(rows, DOCS))
+    assert sum(r.n for r in cells) == 25_000 > personal_data.BALANCE and len(cells) < 500
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rows = [(k, prose(60) + (" zzinsult zzinsult " if k % 3 == 0 else " ") + prose(20), "s", 1) for k in range(240)] + [(900, None, "s", 1)]
     docs = spark.createDataFrame(rows, DOCS)

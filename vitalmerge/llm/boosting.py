@@ -6,10 +6,10 @@ import numpy as np
 
 
 class BoostedTrees:
-    """Logistic boosting over trees of two levels; thresholds come from quantiles of each feature."""
+    """Logistic boosting over trees of two levels, on weighted rows and given thresholds of each feature."""
 
-    def __init__(self, rounds: int = 60, rate: float = 0.3, bins: int = 16, least: float = 1.0):
-        self.rounds, self.rate, self.bins, self.least = rounds, rate, bins, least
+    def __init__(self, rounds: int = 60, rate: float = 0.3, least: float = 1.0):
+        self.rounds, self.rate, self.least = rounds, rate, least
         self.trees: list[tuple] = []
         self.base = 0.0
 
@@ -25,14 +25,14 @@ class BoostedTrees:
                 best = (gain.max(), f, cuts[gain.argmax()])
         return best[1], best[2]
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
-        self.cuts = [np.unique(np.quantile(c, np.linspace(0, 1, self.bins + 1)[:-1])) for c in x.T]
-        share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+    def fit(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray, cuts: list[np.ndarray]) -> BoostedTrees:
+        self.cuts = cuts
+        share = np.clip(np.average(y, weights=weight), 1e-3, 1 - 1e-3)
         self.base = float(np.log(share / (1 - share)))
         score = np.full(len(y), self.base)
         for _ in range(self.rounds):
             p = 1 / (1 + np.exp(-score))
-            grad, hess = y - p, p * (1 - p)
+            grad, hess = weight * (y - p), weight * p * (1 - p)
             root = self._split(x, grad, hess)
             side = x[:, root[0]] > root[1]
             tree = [root]

@@ -4,9 +4,9 @@ Strict patterns find e-mail and IP addresses, card numbers and phone numbers; wh
 counts. Generators of high recall also propose spans that no strict pattern takes: spelt-out mail
 addresses, numbers grouped in unusual ways, and credentials. Boosted trees judge them by format and
 context. They learn from the corpus itself: spans of the strict kinds and assignments of random-looking
-values are examples, ordinary numbers and words in the same places are counter-examples. Every kind
-has its own random sample of each outcome, weighted up to the number of spans it stands for. The
-threshold of each kind is calibrated on held-out spans.
+values are examples, ordinary numbers and words in the same places are counter-examples. Every span of
+the corpus counts: spans whose features fall between the same steps are counted together, so the model
+learns from one weighted row for each such cell. The threshold of each kind is calibrated on held-out spans.
 """
 
 from __future__ import annotations
@@ -17,16 +17,17 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .boosting import BoostedTrees
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-TRAINING_SPANS = 20_000  # of each kind and outcome, most that the model learns from
+BALANCE = 20_000  # spans of a kind and outcome beyond which each weighs less, so that frequent kinds don't drown rare ones
 PRECISION = 0.98  # that a threshold must reach on held-out spans
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
@@ -38,6 +39,11 @@ LOOSE = {
     "phone": re.compile(r"(?<![\w.+-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,5}){2,5}(?![\w-])"),
     "secret": re.compile(r"(?:\b|_)[A-Za-z_]{3,24}['\"]?\x20?[=:]\x20?['\"]?([A-Za-z0-9+/_.-]{6,})"),
 }
+# Steps between which the trees can split each feature, in the order of `features`.
+STEPS = [np.array(c, float) for c in (
+    [0, 1, 2, 3], [7, 9, 11, 13, 16, 20, 28, 40], [0, 1, 3, 6, 8, 9, 11, 15], [0, 3, 7, 12, 20], [0, 0.1, 0.3, 0.6, 0.8, 0.95],
+    [1.5, 2, 2.5, 2.8, 3.1, 3.4, 3.8, 4.3], [0, 1, 3, 5, 8, 12], [0, 1, 2, 3, 5], [0, 1, 2, 3], [0], [0], [0], [0], [0],
+)]
 CONTEXT = {
     "secret": re.compile(r"(?i)(pass|pwd|secret|token|key|credential|auth)[a-z_]*['\"]?\x20?[=:]\x20?['\"]?$"),
     "phone": re.compile(r"(?i)(tel|phone|mobile|fax|call)[a-z.]*[: ]*$"),
@@ -105,53 +111,61 @@ def _outcome(kind: int, x: list[float], strict: bool) -> float:
     return float(strict or bool(x[11]) and (kind != 4 or x[2] >= 2))
 
 
-def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cells(x: np.ndarray) -> np.ndarray:
+    """For each feature, the number of steps that it exceeds."""
+    return np.stack([np.searchsorted(steps, column, side="left") for steps, column in zip(STEPS, x.T)], axis=1)
+
+
+def _training_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        rows, outcomes = [], []
+        for text in batch.column(0):
             text = text.as_py() or ""
             strict = strict_spans(text)
-            for a, k, b in strict:
-                rows.append((doc, a, k, 1.0, features(text, a, k, b)))
-            for a, k, b in loose_alone(text, strict):
-                x = features(text, a, k, b)
-                rows.append((doc, a, k, _outcome(k, x, False), x))
+            for known, spans in ((True, strict), (False, loose_alone(text, strict))):
+                for a, k, b in spans:
+                    x = features(text, a, k, b)
+                    rows.append(x)
+                    outcomes.append((k, _outcome(k, x, known), crc32(text[max(0, a - 32) : b].encode("utf-8", "replace")) % 4 == 2))
         if rows:
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.float64(), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "start", "kind", "label", "x"])
+            counts = Counter((*outcome, bytes(cell)) for outcome, cell in zip(outcomes, _cells(np.array(rows)).astype(np.uint8)))
+            types = (pa.int32(), pa.float64(), pa.bool_(), pa.binary())
+            columns = [pa.array(c, t) for c, t in zip(zip(*counts), types)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts.values(), pa.int64())], ["kind", "label", "held", "cell", "n"])
 
 
-def training_sample(docs: DataFrame, most: int = TRAINING_SPANS) -> list:
-    """``kind, label, x, draw, place`` of at most ``most`` spans of each kind and outcome, drawn by where they stand."""
-    spans = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_training_rows, "doc_id long, start long, kind int, label double, x array<double>")
-    spans = spans.select("kind", "label", "x", F.xxhash64("doc_id", "start", "x").alias("draw"))
-    place = Window.partitionBy("kind", "label").orderBy("draw")
-    return spans.withColumn("place", F.row_number().over(place)).where(F.col("place") <= most).collect()
+def training_cells(docs: DataFrame) -> list:
+    """``kind, label, held, cell, n``: how many spans of the corpus fall in each cell of the features' steps.
 
+    The steps are fixed, so the cells stay few however many spans there are.
+    """
+    spans = docs.select("text").mapInArrow(_training_counts, "kind int, label double, held boolean, cell binary, n long")
+    return spans.groupBy("kind", "label", "held", "cell").agg(F.sum("n").alias("n")).collect()
 
-def sample_weights(rows: list, most: int) -> np.ndarray:
-    """How many spans each row stands for: a full sample's last draw tells which share of all spans it is."""
-    last = {(r.kind, r.label): (r.draw + 2**63) / 2**64 for r in rows if r.place == most}
-    return np.array([1 / last[r.kind, r.label] if (r.kind, r.label) in last else 1.0 for r in rows])
 
+def train(docs: DataFrame, balance: int = BALANCE) -> tuple[BoostedTrees | None, dict[int, float]]:
+    """The model and each loose kind's threshold, from all spans.
 
-def train(docs: DataFrame, most: int = TRAINING_SPANS) -> tuple[BoostedTrees | None, dict[int, float]]:
-    """The model and each loose kind's threshold, from at most ``most`` spans of each kind and outcome."""
-    rows = training_sample(docs, most)
-    if len({r.label for r in rows}) < 2:
+    Together, the spans of a kind and outcome weigh no more than ``balance`` of them in the model; for the threshold each counts as one.
+    """
+    rows = sorted(training_cells(docs), key=lambda r: (r.kind, r.label, r.held, bytes(r.cell)))
+    if len({r.label for r in rows if not r.held}) < 2:
         return None, {}
-    rows.sort(key=lambda r: (r.place, r.kind, r.label))
-    y, x, weight = np.array([r.label for r in rows]), np.array([r.x for r in rows]), sample_weights(rows, most)
-    held = np.array([r.place % 4 == 2 for r in rows])
-    model = BoostedTrees().fit(x[~held], y[~held])
-    p, limits = model.predict(x[held]), {}
+    # Between two steps any value splits alike; the upper step stands for them.
+    code = np.array([list(r.cell) for r in rows])
+    x = np.stack([np.append(steps, steps[-1] + 1)[c] for steps, c in zip(STEPS, code.T)], axis=1)
+    y, n, held = (np.array([r[c] for r in rows]) for c in ("label", "n", "held"))
+    total = Counter()
+    for r in rows:
+        total[r.kind, r.label] += r.n
+    weight = n * np.array([min(1.0, balance / total[r.kind, r.label]) for r in rows])
+    model, limits = BoostedTrees().fit(x[~held], y[~held], weight[~held], STEPS), {}
     for kind in (0, 3, 4):
-        own = x[held][:, 0] == kind
-        order = np.argsort(-p[own])
-        stands = weight[held][own][order]
-        right = np.cumsum(y[held][own][order] * stands) / np.cumsum(stands)
+        own = held & (x[:, 0] == kind)
+        scores, place = np.unique(-model.predict(x[own]), return_inverse=True)
+        right = np.cumsum(np.bincount(place, y[own] * n[own], len(scores))) / np.cumsum(np.bincount(place, n[own], len(scores)))
         good = np.flatnonzero(right >= PRECISION)
-        limits[kind] = max(0.5, float(p[own][order][good[-1]])) if len(good) else 1.1
+        limits[kind] = max(0.5, float(-scores[good[-1]])) if len(good) else 1.1
     return model, limits
 
 
