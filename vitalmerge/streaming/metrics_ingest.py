@@ -31,7 +31,7 @@ def store_metrics_batch(current_path: str):
 
 def current_metrics(spark: SparkSession, current_path: str) -> DataFrame:
     """The latest stored row of each metric id."""
-    return latest_per_key(read_state(spark, current_path, QUALITY_METRICS), ["metric_id"], "created_at")
+    return latest_per_key(read_state(spark, current_path, QUALITY_METRICS).select(*COLUMNS), ["metric_id"], "created_at")
 
 
 def stream_quality_metrics_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
