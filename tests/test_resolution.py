@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from vitalmerge.plans import model
+from vitalmerge.plans.matching import resolved_current_feed
 from vitalmerge.plans.resolution import current_feed, fuzzy_candidates, resolve, resolved_columns
 from vitalmerge.plans.staging import staged_hospitals, staged_safety_grades
 from vitalmerge.sources import HOSPITALS, SAFETY_GRADES
@@ -94,3 +95,15 @@ def test_grid_block_join_produces_each_pair_once(spark):
     got = sorted(tuple(x) for x in salted_block_join(l, r, pairs_per_task=7).select("city_upper", "left_name", "right_name").collect())
     want = sorted((a[0], a[2], b[2]) for a in left for b in right if a[:2] == b[:2])
     assert got == want
+
+
+def test_latest_deliveries_are_picked_once(spark, small_dir):
+    plan = resolved_current_feed(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 1
+
+
+def test_records_without_city_or_name_stay_unmatched(spark):
+    feed = feed_df(spark).where("cms_provider_id is null")
+    bare = feed.withColumns({c: F.lit(None).cast("string") for c in ("city", "facility_name")})
+    out = resolve(bare.unionByName(bare), master_df(spark))
+    assert out.count() == 2 * feed.count() > 0 and out.where("hospital_id is not null").isEmpty()
