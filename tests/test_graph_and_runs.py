@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from vitalmerge.operators.graph import component_labels
+from vitalmerge.plans.matching import facility_identity_clusters
 from vitalmerge.plans.runs import first_run_seeing
 
 T = dt.datetime
@@ -54,3 +55,8 @@ def test_long_chain_is_one_component(spark):
     edges = spark.range(300).selectExpr("explode(array(lpad(id, 4, '0'), lpad(id + 1, 4, '0'))) as left", "concat('link-', id) as right")
     labels = component_labels(edges)
     assert labels.count() == 301 and labels.select("label").distinct().count() == 1
+
+
+def test_clusters_match_the_feed_once(spark, small_dir):
+    """What remains to compute reads stored links, not the feed again."""
+    assert not [f for f in facility_identity_clusters(spark, small_dir).inputFiles() if "hospital_safety_grades" in f]
