@@ -107,3 +107,11 @@ def test_records_without_city_or_name_stay_unmatched(spark):
     bare = feed.withColumns({c: F.lit(None).cast("string") for c in ("city", "facility_name")})
     out = resolve(bare.unionByName(bare), master_df(spark))
     assert out.count() == 2 * feed.count() > 0 and out.where("hospital_id is not null").isEmpty()
+
+
+def test_feed_and_master_are_read_once_for_their_names(spark, tmp_path):
+    feed_df(spark).write.parquet(f"{tmp_path}/feed")
+    master_df(spark).write.parquet(f"{tmp_path}/master")
+    resolved = resolve(spark.read.parquet(f"{tmp_path}/feed"), spark.read.parquet(f"{tmp_path}/master"))
+    # Left to read: the feed's own rows and the master's provider ids.
+    assert len(resolved._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("|").split("Relation [")) == 3
